@@ -10,22 +10,27 @@ groups plus partitions - gives each partition's starting offset.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                   out: str = "position") -> DataFrame:
+                   out: str = "position",
+                   expand: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Adds ``out``: 1-based row number within each ``group`` by ``order``.
 
     ``order`` must make rows unique up to identical copies. Group columns
-    must be non-null.
+    must be non-null. ``expand`` may turn each sorted row into several rows
+    in order (an ``explode``) after the sort, so a row standing for many
+    output rows is spread by the range shuffle before it is expanded.
     """
     g = list(group)
-    tagged = (df.orderBy(*[F.col(c) for c in g], *order)
-              .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
+    ordered = df.orderBy(*[F.col(c) for c in g], *order)
+    if expand is not None:
+        ordered = expand(ordered)
+    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     counts = tagged.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -34,3 +39,21 @@ def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     return (tagged.join(offsets, [*g, "_pid"])
             .withColumn(out, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long"))
             .drop("_pid", "_mid", "_off", "_m0"))
+
+
+def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int,
+          spread: str, buckets: int = 64, out: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, ranked 1..k.
+
+    Two rounds so a group with very many rows is never ranked in one task:
+    first the top ``k`` inside each (group, hash of ``spread`` mod
+    ``buckets``) slice, then the top ``k`` of those at most ``k x buckets``
+    survivors per group. ``order`` must be a total order.
+    """
+    g = list(group)
+    sliced = df.withColumn("_slice", F.pmod(F.hash(F.col(spread)), F.lit(buckets)))
+    first = Window.partitionBy(*g, "_slice").orderBy(*order)
+    survivors = sliced.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k)
+    final = Window.partitionBy(*g).orderBy(*order)
+    return (survivors.withColumn(out, F.row_number().over(final)).filter(F.col(out) <= k)
+            .drop("_slice", "_r"))

@@ -82,16 +82,21 @@ def allocated(raw_visits: DataFrame, roster: DataFrame, policy: Policy = Policy(
     return v
 
 
+def base_shifts(visits: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """One row per shift with totals, durations, pay month, the pay scheme's
+    hours and overhead: everything that needs no pay rate."""
+    s = shift_durations(shift_totals(visits))
+    return shift_overhead(shift_pay_hours(s, policy), policy)
+
+
 def costed_shifts(visits: DataFrame, roster: DataFrame, rate_changes: DataFrame,
                   policy: Policy = Policy()) -> DataFrame:
     """One row per shift with durations, pay month, rate, pay hours, wages,
     overhead, profit, margins and bonus. ``visits`` come from ``allocated``.
     Fails on duplicate roster or rate keys."""
     ensure_unique_keys(roster, rate_changes)
-    s = shift_durations(shift_totals(visits))
-    s = shift_rate(s, rate_intervals(rate_changes), policy)
-    s = shift_wages(shift_pay_hours(s, policy), policy)
-    s = shift_overhead(s, policy)
+    s = shift_rate(base_shifts(visits, policy), rate_intervals(rate_changes), policy)
+    s = shift_wages(s, policy)
     return shift_bonus(shift_margins(shift_profit(s)), policy)
 
 
