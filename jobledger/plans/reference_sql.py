@@ -178,3 +178,265 @@ EXPAND_PART_QUANTITY_SQL = f"""WITH {_PART_LINES}
 SELECT source_file, count(*) AS lines, sum(n) AS units,
        count(*) FILTER (WHERE q IS NULL OR q < 1) AS defaulted, max(n) AS max_units
 FROM sized GROUP BY source_file"""
+
+_OFFICE = f"coalesce({_norm('job_type')} = 'OFFICE VISIT', false)"
+
+_COSTED = _CLEAN + f""",
+ordered AS (
+  SELECT *, lead(job_travel) OVER ({_WORKER_ORDER}) AS next_travel,
+            lag(time_off_site) OVER ({_WORKER_ORDER}) AS prev_off
+  FROM clean
+),
+seqd AS (
+  SELECT * EXCLUDE (next_travel, prev_off, home_time, moved),
+         CASE WHEN home_time IS NULL AND time_off_site IS NOT NULL AND worker IS NOT NULL
+                   AND coalesce(epoch(next_travel) - epoch(time_off_site) > 28800, false)
+              THEN time_off_site ELSE home_time END AS home_time,
+         CASE WHEN moved THEN CAST(job_travel AS DATE) - 1 ELSE CAST(job_travel AS DATE) END AS work_date
+  FROM (SELECT *, coalesce(worker IS NOT NULL AND hour(job_travel) < 7 AND prev_off IS NOT NULL
+                           AND epoch(job_travel) - epoch(prev_off) < 28800, false) AS moved FROM ordered)
+),
+ros AS (
+  SELECT {_strip('worker')} AS rworker, weekday_rate, weekend_rate, promoted_on,
+         coalesce(cost_assistant, false) AS cost_assistant, coalesce(role_assistant, false) AS role_assistant,
+         coalesce(subcontractor, false) AS subcontractor, coalesce(role_subcontractor, false) AS role_subcontractor,
+         coalesce(ten_hour, false) AS ten_hour, coalesce(on_site_pay, false) AS on_site_pay,
+         coalesce(special_overhead, false) AS special_overhead, coalesce(zero_overhead, false) AS zero_overhead,
+         coalesce(management, false) AS management, coalesce(night, false) AS night
+  FROM roster
+),
+staffed AS (
+  SELECT s.*, r.rworker IS NOT NULL AS in_roster, r.weekday_rate, r.weekend_rate, r.promoted_on,
+         coalesce(r.cost_assistant, false) AS cost_assistant, coalesce(r.role_assistant, false) AS role_assistant,
+         coalesce(r.subcontractor, false) AS subcontractor,
+         coalesce(r.role_subcontractor, false) AS role_subcontractor,
+         coalesce(r.ten_hour, false) AS ten_hour, coalesce(r.on_site_pay, false) AS on_site_pay,
+         coalesce(r.special_overhead, false) AS special_overhead,
+         coalesce(r.zero_overhead, false) AS zero_overhead, coalesce(r.management, false) AS management,
+         coalesce(r.night, false) AS night,
+         coalesce(s.work_date, CAST(s.job_travel AS DATE)) AS day
+  FROM seqd s LEFT JOIN ros r ON s.worker = r.rworker
+),
+assisted AS (
+  SELECT *, cost_assistant AND NOT coalesce(day >= promoted_on, false) AS is_assistant,
+         CASE WHEN promoted_on IS NOT NULL AND day IS NOT NULL
+                   THEN CASE WHEN day >= promoted_on THEN 'Engineer' ELSE 'Assistant' END
+              WHEN management THEN 'Office' WHEN role_subcontractor THEN 'Sub Contractors'
+              WHEN role_assistant THEN 'Assistant'
+              WHEN in_roster AND weekday_rate IS NOT NULL THEN 'Engineer' ELSE 'Unknown' END AS role,
+         CASE WHEN night THEN 'Night' ELSE 'Day' END AS shift_type,
+         {_strip('job_number')} AS _job
+  FROM staffed
+),
+fam AS (
+  SELECT *, CASE WHEN _job IS NOT NULL THEN split_part(_job, '/', 1) END AS base_job,
+         CASE WHEN _job IS NULL THEN NULL
+              WHEN strpos(_job, '/') = 0 OR {_strip("substr(_job, strpos(_job, '/') + 1)")} = '' THEN -1
+              WHEN regexp_matches({_strip("substr(_job, strpos(_job, '/') + 1)")}, '^[+-]?[0-9]+$')
+                   THEN coalesce(TRY_CAST({_strip("substr(_job, strpos(_job, '/') + 1)")} AS BIGINT), 9999)
+              ELSE 9999 END AS seq
+  FROM assisted
+),
+jw AS (
+  SELECT *, sum(seconds) OVER (PARTITION BY source_file, job_number) AS jsec,
+            sum(seconds) OVER (PARTITION BY source_file, job_number, worker) AS wsec,
+            bool_or(NOT is_assistant) OVER (PARTITION BY source_file, job_number)
+              AND job_number IS NOT NULL AS any_eng
+  FROM fam
+),
+raw AS (
+  SELECT *, CAST(CASE WHEN job_number IS NULL THEN 0.0
+              WHEN jsec > 0 AND worker IS NULL THEN NULL
+              ELSE (CASE WHEN jsec > 0 THEN wsec / jsec ELSE 0.0 END)
+                   * (CASE WHEN wsec > 0 THEN seconds / wsec ELSE 0.0 END) END AS DOUBLE) AS raw_share
+  FROM jw
+),
+zer AS (
+  SELECT *, CASE WHEN any_eng AND is_assistant THEN 0.0 ELSE raw_share END AS zeroed FROM raw
+),
+shares AS (
+  SELECT * EXCLUDE (zeroed),
+         CASE WHEN any_eng AND sum(zeroed) OVER (PARTITION BY source_file, job_number) > 0
+              THEN zeroed / sum(zeroed) OVER (PARTITION BY source_file, job_number) ELSE zeroed END AS share
+  FROM zer
+),
+recall AS (
+  SELECT *, CASE WHEN {_norm('job_type')} = 'RECALL' AND NOT is_assistant AND base_job IS NOT NULL THEN
+           last_value(CASE WHEN NOT is_assistant AND worker IS NOT NULL AND worker <> '' THEN worker END IGNORE NULLS)
+             OVER (PARTITION BY source_file, base_job
+                   ORDER BY seq, worker ASC NULLS LAST, job_travel ASC NULLS LAST, line_no
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS engineer_recall
+  FROM shares
+),
+alloc AS (
+  SELECT * REPLACE ({_r2('coalesce(material_cost, 0) * share')} AS material_cost,
+                    {_r2('coalesce(material_sell, 0) * share')} AS material_sell,
+                    {_r2('coalesce(labour, 0) * share')} AS labour,
+                    {_r2('coalesce(total_sell, 0) * share')} AS total_sell)
+  FROM recall
+),
+sh AS (
+  SELECT source_file, worker, work_date, count(*) AS visits, sum(material_cost) AS material_cost,
+         sum(material_sell) AS material_sell, sum(labour) AS labour, sum(seconds) AS seconds,
+         sum(seconds) / 3600.0 AS hours, min(job_travel) AS shift_start, max(home_time) AS shift_end,
+         min(time_on_site) AS first_on, max(time_off_site) AS last_off, bool_and({_OFFICE}) AS office_only,
+         any_value(in_roster) AS in_roster, any_value(weekday_rate) AS weekday_rate,
+         any_value(weekend_rate) AS weekend_rate, any_value(promoted_on) AS promoted_on,
+         any_value(cost_assistant) AS cost_assistant, any_value(subcontractor) AS subcontractor,
+         any_value(ten_hour) AS ten_hour, any_value(on_site_pay) AS on_site_pay,
+         any_value(special_overhead) AS special_overhead, any_value(zero_overhead) AS zero_overhead,
+         any_value(management) AS management, any_value(night) AS night
+  FROM alloc GROUP BY source_file, worker, work_date
+),
+dur AS (
+  SELECT *, material_sell - material_cost AS parts_profit, CAST(shift_start AS DATE) AS start_date,
+         greatest(coalesce(epoch(shift_end) - epoch(shift_start), 0), 0) / 3600.0 AS total,
+         greatest(coalesce(epoch(last_off) - epoch(shift_start), 0), 0) / 3600.0 AS pre_home,
+         greatest(coalesce(epoch(shift_end) - epoch(last_off), 0), 0) / 3600.0 AS home_travel,
+         {_r2('coalesce(epoch(last_off) - epoch(first_on), 0) / 3600.0')} AS first_to_last_hours
+  FROM sh
+),
+pm AS (
+  SELECT *, {_r2('total')} AS shift_hours,
+         strftime(start_date + CAST((8 - isodow(start_date)) % 7 + 2 AS INTEGER), '%Y-%m') AS pay_month,
+         coalesce(isodow(start_date) IN (6, 7), false) AS is_weekend
+  FROM dur
+),
+iv AS (
+  SELECT {_strip('worker')} AS iworker, effective_date,
+         lead(effective_date) OVER (PARTITION BY {_strip('worker')} ORDER BY effective_date) AS valid_to,
+         weekday_rate AS iwd, weekend_rate AS iwe
+  FROM rate_changes
+),
+rated AS (
+  SELECT p.*, iv.effective_date AS rate_effective,
+         CASE WHEN iv.iworker IS NOT NULL THEN 'change' WHEN p.in_roster THEN 'roster' ELSE 'none' END AS source,
+         CAST(coalesce(CASE WHEN p.is_weekend THEN (CASE WHEN iv.iworker IS NOT NULL THEN iv.iwe ELSE p.weekend_rate END) END,
+                  CASE WHEN iv.iworker IS NOT NULL THEN iv.iwd ELSE p.weekday_rate END, 0) AS DOUBLE) AS rate
+  FROM pm p LEFT JOIN iv ON p.worker = iv.iworker AND iv.effective_date <= p.start_date
+                         AND (iv.valid_to IS NULL OR p.start_date < iv.valid_to)
+),
+hrs AS (
+  SELECT *, CASE WHEN subcontractor THEN 'subcontractor' WHEN on_site_pay THEN 'on_site'
+                 WHEN is_weekend THEN 'weekend' ELSE 'weekday' END AS scheme
+  FROM rated
+),
+ph AS (
+  SELECT *,
+    CAST(CASE WHEN scheme = 'weekday' THEN (CASE WHEN total > 0 THEN (CASE WHEN ten_hour THEN 10.0 ELSE 9.0 END) ELSE 0.0 END)
+         WHEN scheme = 'on_site' THEN greatest(coalesce(hours, 0), 7.0) ELSE 0.0 END AS DOUBLE) AS basic_hours,
+    CAST(CASE WHEN scheme = 'weekday' THEN (CASE WHEN total > 9 THEN greatest(pre_home - 9, 0.0) ELSE 0.0 END)
+         WHEN scheme = 'weekend' THEN greatest(coalesce(hours, 0), 5.0) ELSE 0.0 END AS DOUBLE) AS overtime_hours,
+    CAST(CASE WHEN scheme = 'weekday' AND total > 9 THEN least(total - 9, home_travel) ELSE 0.0 END AS DOUBLE) AS drive_hours,
+    CASE WHEN scheme = 'weekday' THEN 1.5 ELSE 1.0 END AS factor,
+    (CASE WHEN coalesce(seconds, 0) > 0 THEN 90.0 ELSE 0.0 END)
+      + ceil(greatest(coalesce(seconds, 0) - 3600, 0) / 900.0) * 15.0 AS sub_pay
+  FROM hrs
+),
+wg0 AS (
+  SELECT *, {_r2('basic_hours * rate')} AS bw,
+            {_r2('overtime_hours * rate * factor + drive_hours * rate')} AS ow FROM ph
+),
+wg1 AS (SELECT *, {_r2('bw + ow')} AS tp FROM wg0),
+wg AS (
+  SELECT *,
+    CASE WHEN management OR special_overhead THEN 0.0 WHEN subcontractor THEN sub_pay ELSE bw END AS basic_wage,
+    CASE WHEN management OR special_overhead THEN 0.0 WHEN subcontractor THEN 0.0 ELSE ow END AS overtime_wage,
+    CASE WHEN management OR special_overhead THEN 0.0 WHEN subcontractor THEN sub_pay ELSE tp END AS total_pay,
+    CASE WHEN management OR special_overhead THEN 0.0 WHEN subcontractor THEN sub_pay
+         ELSE {_r2('(bw * 0.03 + tp) * 1.1435')} END AS employer_cost
+  FROM wg1
+),
+oh AS (
+  SELECT *,
+    CASE WHEN (cost_assistant AND NOT coalesce(work_date >= promoted_on, false)) OR zero_overhead OR management
+         THEN 0.0 WHEN special_overhead THEN 600.0 ELSE 471.03 END AS overhead_full,
+    CASE WHEN (cost_assistant AND NOT coalesce(start_date >= promoted_on, false)) OR zero_overhead OR management
+              OR office_only OR coalesce(hours, 0) <= 0 THEN 0.0
+         WHEN special_overhead THEN {_r2('600.0 / hours')} ELSE {_r2('471.03 / hours')} END AS per_hour
+  FROM wg
+),
+pr0 AS (
+  SELECT *, CASE WHEN office_only THEN 0.0 ELSE overhead_full END AS overhead FROM oh
+),
+pr1 AS (SELECT *, {_r2('coalesce(employer_cost, 0) + coalesce(overhead, 0)')} AS total_cost FROM pr0),
+pr2 AS (SELECT *, {_r2('coalesce(labour, 0) - total_cost')} AS labour_profit,
+                  {_r2(f"coalesce(labour, 0) - {_r2('coalesce(employer_cost, 0) + overhead_full')}")} AS lp FROM pr1),
+pr AS (
+  SELECT *, {_r2('labour_profit + coalesce(parts_profit, 0)')} AS total_profit,
+         CASE WHEN labour IS NULL OR labour = 0 THEN 0.0 ELSE {_r2('lp / labour * 100.0')} END AS labour_margin,
+         CASE WHEN coalesce(labour, 0) + coalesce(material_sell, 0) = 0 THEN 0.0
+              ELSE {_r2('(lp + coalesce(parts_profit, 0)) / (coalesce(labour, 0) + coalesce(material_sell, 0)) * 100.0')}
+         END AS combined_margin
+  FROM pr2
+),
+shifts AS (
+  SELECT *, CAST(CASE WHEN on_site_pay OR management OR office_only THEN 0
+                      WHEN combined_margin <= 0 THEN -20 WHEN combined_margin < 25 THEN 0
+                      WHEN combined_margin < 35 THEN 20 WHEN combined_margin < 50 THEN 50 ELSE 100 END AS INTEGER)
+         AS bonus
+  FROM pr
+),
+costed AS (
+  SELECT a.*, s.total_cost AS s_total_cost, s.seconds AS s_seconds,
+         row_number() OVER (PARTITION BY a.source_file, a.worker, a.work_date
+                            ORDER BY a.job_travel DESC NULLS FIRST, a.line_no DESC) = 1 AS is_summary
+  FROM alloc a JOIN shifts s ON a.source_file = s.source_file AND a.worker IS NOT DISTINCT FROM s.worker
+                            AND a.work_date IS NOT DISTINCT FROM s.work_date
+),
+rc AS (
+  SELECT *, CASE WHEN s_seconds / 3600.0 > 0 THEN {_r2('s_total_cost * (seconds / 3600.0) / (s_seconds / 3600.0)')}
+                 ELSE 0.0 END AS row_cost
+  FROM costed
+)"""
+
+_SHIFT_KEY = "source_file, worker, work_date"
+
+ASSISTANT_STATUS_SQL = f"WITH {_COSTED} SELECT source_file, line_no, worker, day, in_roster, is_assistant FROM fam"
+ASSIGN_ROLE_SQL = f"WITH {_COSTED} SELECT source_file, line_no, worker, role FROM fam"
+SHIFT_TYPE_SQL = f"WITH {_COSTED} SELECT source_file, line_no, shift_type FROM fam"
+VISIT_SHARES_SQL = f"WITH {_COSTED} SELECT source_file, line_no, job_number, raw_share, share FROM shares"
+ALLOCATE_JOB_VALUE_SQL = (f"WITH {_COSTED} SELECT source_file, line_no, material_cost, material_sell, labour, "
+                          "total_sell FROM alloc")
+ATTRIBUTE_RECALLS_SQL = f"WITH {_COSTED} SELECT source_file, line_no, base_job, engineer_recall FROM recall"
+SHIFT_TOTALS_SQL = (f"WITH {_COSTED} SELECT {_SHIFT_KEY}, visits, material_cost, material_sell, labour, hours, "
+                    "shift_start, shift_end, first_on, last_off, parts_profit, start_date FROM dur")
+SHIFT_DURATIONS_SQL = (f"WITH {_COSTED} SELECT {_SHIFT_KEY}, total, pre_home, home_travel, shift_hours, "
+                       "first_to_last_hours FROM pm")
+SHIFT_PAY_MONTH_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, start_date, pay_month FROM pm"
+SHIFT_RATE_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, start_date, is_weekend, source, rate FROM rated"
+SHIFT_PAY_HOURS_SQL = (f"WITH {_COSTED} SELECT {_SHIFT_KEY}, scheme, basic_hours, overtime_hours, drive_hours, "
+                       "factor FROM ph")
+SUBCONTRACTOR_PAY_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, seconds, sub_pay AS pay FROM ph WHERE subcontractor"
+SHIFT_WAGES_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, basic_wage, overtime_wage, total_pay, employer_cost FROM wg"
+OVERHEAD_PER_HOUR_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, per_hour FROM shifts"
+SHIFT_OVERHEAD_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, overhead FROM shifts"
+SHIFT_PROFIT_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, total_cost, labour_profit, total_profit FROM shifts"
+SHIFT_MARGINS_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, labour_margin, combined_margin FROM shifts"
+SHIFT_BONUS_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, combined_margin, bonus FROM shifts"
+OFFICE_ONLY_SHIFTS_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, visits, hours FROM sh WHERE office_only"
+MARK_SHIFT_SUMMARY_SQL = f"WITH {_COSTED} SELECT {_SHIFT_KEY}, line_no FROM costed WHERE is_summary"
+ROW_COST_SQL = f"WITH {_COSTED} SELECT source_file, line_no, row_cost FROM rc"
+VISIT_PROFIT_SQL = f"""WITH {_COSTED},
+vp AS (SELECT source_file, line_no, {_r2('coalesce(labour, 0) - row_cost')} AS labour_profit,
+              {_r2('coalesce(material_sell, 0) - coalesce(material_cost, 0)')} AS parts_profit FROM rc)
+SELECT *, {_r2('labour_profit + parts_profit')} AS profit FROM vp"""
+WORKER_MONTH_SHIFTS_SQL = f"""WITH {_COSTED}
+SELECT worker, pay_month, count(*) AS shifts, sum(hours) AS hours, sum(visits) AS visits
+FROM pm WHERE worker IS NOT NULL AND pay_month IS NOT NULL GROUP BY worker, pay_month"""
+MONTHLY_PAYROLL_SQL = f"""WITH {_COSTED}
+SELECT worker, pay_month, count(*) AS shifts, sum(basic_wage) AS basic_wage, sum(overtime_wage) AS overtime_wage,
+       sum(total_pay) AS total_pay, sum(employer_cost) AS employer_cost, CAST(sum(bonus) AS DOUBLE) AS bonus
+FROM shifts WHERE worker IS NOT NULL AND pay_month IS NOT NULL GROUP BY worker, pay_month"""
+DAILY_HEADCOUNT_SQL = f"""WITH {_COSTED}
+SELECT work_date, count(DISTINCT worker) AS workers, count(DISTINCT (source_file, worker)) AS shifts,
+       count(*) AS visits, sum(seconds) / 3600.0 AS hours
+FROM seqd WHERE worker IS NOT NULL AND work_date IS NOT NULL GROUP BY work_date"""
+SHARE_RECONCILIATION_SQL = f"""WITH {_COSTED},
+j AS (
+  SELECT r.source_file, r.job_number, count(*) AS visits, sum(r.seconds) / 3600.0 AS hours,
+         max(coalesce(c.total_sell, 0)) AS job_value, sum(r.total_sell) AS allocated
+  FROM alloc r JOIN clean c ON r.source_file = c.source_file AND r.line_no = c.line_no
+  WHERE r.job_number IS NOT NULL GROUP BY r.source_file, r.job_number
+)
+SELECT *, {_r2('job_value - allocated')} AS gap FROM j"""
