@@ -25,10 +25,18 @@ def nz(c: ColumnOrName, zero: float | int = 0.0) -> Column:
     return F.coalesce(_col(c), F.lit(zero))
 
 
+# White space trimmed from text: ASCII space and controls \t \n \v \f \r,
+# the separators \x1c-\x1f, next line, no-break space, the Unicode spaces
+# U+2000-U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space, Ogham space mark and ideographic space.
+WHITESPACE = (" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip(c: ColumnOrName) -> Column:
     """Trim leading and trailing white space of any kind (tabs and
     no-break spaces included, which ``trim`` leaves)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def norm(c: ColumnOrName) -> Column:

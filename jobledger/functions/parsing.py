@@ -23,43 +23,28 @@ def null_tokens_to_null(c: ColumnOrName) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
-def canonical_stamp(s: Column) -> Column:
-    """Stripped timestamp text rewritten as 'y|M|d|H|m|s' (time parts may be
-    empty), or null when it has neither accepted form."""
-    return (F.when(s.rlike(_DAY_FIRST), F.regexp_replace(s, _DAY_FIRST, "$3|$2|$1|$4|$5|$6"))
-            .when(s.rlike(_ISO), F.regexp_replace(s, _ISO, "$1|$2|$3|$4|$5|$6")))
-
-
-def stamp_from_canonical(c: Column) -> Column:
-    """Timestamp from ``canonical_stamp`` text; impossible dates or times give null."""
-    parts = F.split(c, r"\|")
-
-    def g(i: int, default: int | None = None) -> Column:
-        v = F.get(parts, i).try_cast("int")
-        return v if default is None else F.coalesce(v, F.lit(default))
-
-    second = g(5, 0)
-    ts = F.try_make_timestamp_ntz(g(0), g(1), g(2), g(3, 0), g(4, 0), second.cast("decimal(16,6)"))
-    # make_timestamp rolls second 60 into the next minute; it is no valid time.
-    return F.when(second < 60, ts)
+def _iso_text(s: Column) -> Column:
+    """Day-first text rewritten as ISO: every lone digit zero-padded, then
+    day, month and year reordered."""
+    padded = F.regexp_replace(s, r"(?<!\d)(\d)(?!\d)", "0$1")
+    return F.regexp_replace(padded, r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1")
 
 
 def parse_timestamp(c: ColumnOrName) -> Column:
     """Zone-less wall time from day-first or ISO text; anything else, or an
     impossible date or time, gives null. Surrounding white space is ignored.
 
-    For wide tables prefer ``parse_timestamps``, which stages the work in
-    separate projections and keeps generated code small.
+    The strict patterns decide which texts are accepted; Spark's own
+    timestamp cast then builds the value and rejects impossible dates.
     """
-    return stamp_from_canonical(canonical_stamp(strip(c)))
+    s = strip(c)
+    return (F.when(s.rlike(_DAY_FIRST), _iso_text(s).try_cast("timestamp_ntz"))
+            .when(s.rlike(_ISO), s.try_cast("timestamp_ntz")))
 
 
 def parse_timestamps(df: DataFrame, cols) -> DataFrame:
     """Parse several timestamp text columns of ``df`` in place."""
-    cols = list(cols)
-    df = df.withColumns({f"_ts_{c}": canonical_stamp(strip(c)) for c in cols})
-    df = df.withColumns({c: stamp_from_canonical(F.col(f"_ts_{c}")) for c in cols})
-    return df.drop(*[f"_ts_{c}" for c in cols])
+    return df.withColumns({c: parse_timestamp(c) for c in cols})
 
 
 def parse_money(c: ColumnOrName) -> Column:

@@ -49,14 +49,19 @@ def with_row_id(df: DataFrame, typed: dict) -> DataFrame:
     return df.withColumns({**typed, "rid": F.monotonically_increasing_id()})
 
 
+def type_visit_fields(lines: DataFrame) -> DataFrame:
+    """Typed columns of export lines: the four times as zone-less timestamps
+    (day-first or ISO text) and the four money columns as doubles."""
+    lines = parse_timestamps(lines, [c for c in TIME_COLUMNS if c in lines.columns])
+    return with_row_id(lines, {c: parse_money(c) for c in MONEY_COLUMNS if c in lines.columns})
+
+
 def parse_visit_fields(raw: DataFrame) -> DataFrame:
     """Typed visit rows: the four times as zone-less timestamps (day-first or
     ISO text) and the four money columns as doubles. Other columns are kept
     as cleaned text; absent optional columns stay absent."""
     require_columns(raw)
-    lines = export_lines(raw)
-    lines = parse_timestamps(lines, [c for c in TIME_COLUMNS if c in lines.columns])
-    return with_row_id(lines, {c: parse_money(c) for c in MONEY_COLUMNS if c in lines.columns})
+    return type_visit_fields(export_lines(raw))
 
 
 def clean_visits(parsed: DataFrame, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:

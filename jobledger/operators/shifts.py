@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.calendar import pay_month
-from jobledger.functions.exprs import norm, nz, r2, secs
+from jobledger.functions.exprs import blank_to_null, norm, nz, r2, secs
 from jobledger.policy import Policy
 
 SHIFT_KEY = ("source_file", "worker", "work_date")
@@ -36,12 +36,27 @@ def with_shift_key(visits: DataFrame) -> DataFrame:
 WORKER_KEYS = ("source_file", "worker", "worker_salt")
 
 
+def with_worker_keys(lines: DataFrame) -> DataFrame:
+    """Adds ``worker`` (trimmed engineer, null if blank) and ``worker_salt``:
+    -1 for named workers, a hash of the line for unnamed ones, whose rows have
+    no neighbours and so are spread instead of sharing one partition."""
+    out = lines.withColumn("worker", blank_to_null("engineer"))
+    salt = F.when(F.col("worker").isNull(), F.xxhash64("source_file", "line_no")).otherwise(F.lit(-1))
+    return out.withColumn("worker_salt", salt)
+
+
+def by_worker(lines: DataFrame) -> DataFrame:
+    """Partition export lines by worker (the one shuffle the worker window
+    needs), so that the parsing after it also runs spread over all tasks."""
+    return with_worker_keys(lines).repartition(*WORKER_KEYS)
+
+
 def worker_window() -> Window:
     return (Window.partitionBy(*WORKER_KEYS)
             .orderBy(F.col("job_travel").asc_nulls_last(), "line_no", "rid"))
 
 
-def worker_sequence(visits: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def worker_sequence(visits: DataFrame, policy: Policy = Policy(), partitioned: bool = False) -> DataFrame:
     """Fill home times and assign work dates in one pass over the worker window.
 
     * ``home_time``: a missing one becomes the off-site time when the
@@ -51,13 +66,14 @@ def worker_sequence(visits: DataFrame, policy: Policy = Policy()) -> DataFrame:
     * ``work_date``: the travel date, minus one day when the travel hour is
       before the night cut-off and the previous visit left site less than the
       rest gap earlier (a negative gap counts); ``moved_back`` tells which.
+
+    ``partitioned`` says the rows already went through ``by_worker``.
     """
     gap = int(policy.rest_gap_hours * 3600)
     w = worker_window()
     has_worker = F.col("worker").isNotNull()
     travel = F.col("job_travel")
-    salt = F.when(F.col("worker").isNull(), F.col("rid")).otherwise(F.lit(-1))
-    out = visits.withColumn("worker_salt", salt).repartition(*WORKER_KEYS)
+    out = visits if partitioned else by_worker(visits)
     if "home_time" in visits.columns:
         nxt = F.lead("job_travel").over(w)
         fill = (F.col("home_time").isNull() & F.col("time_off_site").isNotNull() & has_worker

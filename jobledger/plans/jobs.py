@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.operators.allocation import allocate_job_value, job_families, visit_shares, with_chunk_salt
-from jobledger.operators.cleaning import clean_visits, parse_visit_fields, visit_hours
+from jobledger.operators.cleaning import (
+    clean_visits,
+    export_lines,
+    parse_visit_fields,
+    require_columns,
+    type_visit_fields,
+    visit_hours,
+)
 from jobledger.operators.dims import attach_roster, ensure_unique_keys, rate_intervals
 from jobledger.operators.labels import assign_role, assign_shift_type
 from jobledger.operators.payroll import shift_pay_hours, shift_rate, shift_wages
@@ -36,6 +43,7 @@ from jobledger.operators.recalls import attribute_recalls, recall_candidates
 from jobledger.operators.shifts import (
     SHIFT_JOIN_KEY,
     assistant_status,
+    by_worker,
     mark_shift_summary,
     shift_durations,
     shift_totals,
@@ -58,8 +66,16 @@ def clean(raw_visits: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def sequenced(raw_visits: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Clean visits with home time filled and work dates assigned."""
-    return worker_sequence(clean(raw_visits, policy), policy)
+    """Clean visits with home time filled and work dates assigned.
+
+    The lines are partitioned by worker before they are typed and cleaned:
+    the worker window needs that shuffle anyway, and parsing after it runs
+    spread over every task whatever the layout of the input files.
+    """
+    require_columns(raw_visits)
+    lines = by_worker(export_lines(raw_visits))
+    cleaned = visit_hours(clean_visits(type_visit_fields(lines), policy.as_of))
+    return worker_sequence(cleaned, policy, partitioned=True).drop("worker_salt")
 
 
 def staffed(raw_visits: DataFrame, roster: DataFrame, policy: Policy = Policy()) -> DataFrame:
