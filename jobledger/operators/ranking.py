@@ -5,7 +5,9 @@ file - which can hold a large share of all rows - into one task. Instead the
 rows are sorted globally (a range shuffle that spreads any group over many
 partitions), each partition counts its rows per group, and a running sum over
 those counts - one row per (group, partition), so bounded by the number of
-groups plus partitions - gives each partition's starting offset.
+groups plus partitions - gives each partition's starting offset. The
+tagged rows are materialized once, so the counts and the rows they number
+come from the same sort.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobledger.operators.materialize import materialize
+
 
 def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                    out: str = "position",
@@ -30,7 +34,11 @@ def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     ordered = df.orderBy(*[F.col(c) for c in g], *order)
     if expand is not None:
         ordered = expand(ordered)
-    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    # Computed once and read twice (counts and join): both must see the same
+    # range partitioning, which two separate runs of a range shuffle would
+    # not guarantee, as each samples its own boundaries.
+    tagged = materialize(ordered.withColumns({"_pid": F.spark_partition_id(),
+                                              "_mid": F.monotonically_increasing_id()}))
     counts = tagged.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.functions.calendar import week_end
@@ -232,3 +232,22 @@ LEDGER_COLUMNS = (
 def shift_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shift with hours, pay, cost, profit and bonus."""
     return common.costed_shifts(spark, folder).select(*LEDGER_COLUMNS)
+
+
+def row_cost_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shift: visit row costs added back against the shift's total cost.
+
+    Grouped on the shift join key the costed visits are already partitioned
+    by, so it needs no further shuffle.
+    """
+    from jobledger.functions.exprs import r2
+    from jobledger.operators.shifts import SHIFT_JOIN_KEY
+    v = common.costed_visits(spark, folder)
+    g = v.groupBy(*SHIFT_JOIN_KEY).agg(
+        F.any_value("worker").alias("worker"), F.any_value("work_date").alias("work_date"),
+        F.count(F.lit(1)).alias("visits"), F.any_value("shift_total_cost").alias("total_cost"),
+        F.sum("row_cost").alias("allocated"), F.any_value("shift_seconds").alias("_s"))
+    g = g.withColumn("gap", r2(F.col("total_cost") - F.col("allocated")))
+    within = (F.when(F.col("_s") > 0, F.abs("gap") <= F.col("visits") * 0.005 + 1e-9)
+              .otherwise(F.col("gap") == F.col("total_cost")))
+    return g.select(*SHIFT_KEY, "visits", "total_cost", "allocated", "gap", within.alias("within"))
