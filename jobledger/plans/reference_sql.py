@@ -440,3 +440,200 @@ j AS (
   WHERE r.job_number IS NOT NULL GROUP BY r.source_file, r.job_number
 )
 SELECT *, {_r2('job_value - allocated')} AS gap FROM j"""
+
+_PM = "strftime({d} + CAST((8 - isodow({d})) % 7 + 2 AS INTEGER), '%Y-%m')"
+
+
+def _pay_month(d: str) -> str:
+    return _PM.format(d=d)
+
+
+_CUSTOMER = f"nullif({_strip(_tok('customer_name'))}, '')"
+_SITE = f"nullif(upper({_strip(_tok('site_name'))}), '')"
+# Export text columns joined back to a derived visit row by its key.
+_RAW_JOIN = "JOIN job_visits j ON j.source_file = {t}.source_file AND j.line_no = {t}.line_no"
+_COSTED_VISITS = _COSTED + f""",
+vp AS (
+  SELECT *, {_r2('coalesce(labour, 0) - row_cost')} AS v_labour_profit,
+         {_r2('coalesce(material_sell, 0) - coalesce(material_cost, 0)')} AS v_parts_profit FROM rc
+),
+cv AS (SELECT *, {_r2('v_labour_profit + v_parts_profit')} AS v_profit FROM vp)"""
+
+FAMILY_RECALLS_SQL = f"""WITH {_COSTED}
+SELECT base_job, count(*) AS visits, count(DISTINCT {_strip('job_number')}) AS jobs,
+       count(*) FILTER (WHERE {_norm('job_type')} = 'RECALL') AS recall_visits,
+       count(engineer_recall) AS attributed, count(DISTINCT worker) AS workers,
+       min(job_travel) AS first_travel, max(job_travel) AS last_travel
+FROM recall WHERE base_job IS NOT NULL GROUP BY base_job"""
+
+ENGINEER_RECALL_RATE_SQL = f"""WITH {_COSTED},
+m AS (SELECT *, {_pay_month('work_date')} AS pay_month FROM recall),
+own AS (SELECT worker, pay_month, count(*) AS own_visits FROM m
+        WHERE NOT is_assistant AND worker IS NOT NULL AND pay_month IS NOT NULL GROUP BY ALL),
+rec AS (SELECT engineer_recall AS worker, pay_month, count(*) AS recalls FROM m
+        WHERE engineer_recall IS NOT NULL AND pay_month IS NOT NULL GROUP BY ALL)
+SELECT worker, pay_month, coalesce(own_visits, 0) AS own_visits, coalesce(recalls, 0) AS recalls,
+       CASE WHEN coalesce(own_visits, 0) > 0 THEN coalesce(recalls, 0) / own_visits END AS rate
+FROM own FULL JOIN rec USING (worker, pay_month)"""
+
+JOB_TYPE_MIX_SQL = f"""WITH {_COSTED}
+SELECT {_pay_month('work_date')} AS pay_month, {_norm('job_type')} AS job_type, count(*) AS visits,
+       sum(seconds) / 3600.0 AS hours, sum(total_sell) AS total_sell
+FROM alloc WHERE work_date IS NOT NULL GROUP BY ALL"""
+
+UNKNOWN_WORKERS_SQL = f"""WITH {_CLEAN}
+SELECT worker, count(*) AS visits, count(DISTINCT source_file) AS files, min(job_travel) AS first_travel,
+       max(job_travel) AS last_travel
+FROM clean WHERE worker IS NOT NULL AND worker NOT IN (SELECT {_strip('worker')} FROM roster)
+GROUP BY worker"""
+
+FIRST_TIME_FIX_RATE_SQL = f"""WITH {_COSTED},
+f AS (SELECT {_CUSTOMER.replace('customer_name', 'j.customer_name')} AS customer, base_job,
+             bool_or(coalesce({_norm('fam.job_type')} = 'RECALL', false)) AS recalled
+      FROM fam {_RAW_JOIN.format(t='fam')} WHERE base_job IS NOT NULL GROUP BY ALL)
+SELECT customer, count(*) AS families, count(*) FILTER (WHERE recalled) AS recalled,
+       count(*) FILTER (WHERE recalled) / count(*) AS rate
+FROM f GROUP BY customer"""
+
+CUSTOMER_PROFITABILITY_SQL = f"""WITH {_COSTED_VISITS}
+SELECT {_CUSTOMER.replace('customer_name', 'j.customer_name')} AS customer,
+       {_pay_month('work_date')} AS pay_month, count(*) AS visits,
+       count(DISTINCT (cv.source_file, cv.job_number)) FILTER (WHERE cv.job_number IS NOT NULL) AS jobs,
+       sum(cv.total_sell) AS total_sell, sum(labour) AS labour, sum(row_cost) AS row_cost, sum(v_profit) AS profit
+FROM cv {_RAW_JOIN.format(t='cv')} WHERE work_date IS NOT NULL GROUP BY 1, 2"""
+
+JOB_PROFITABILITY_SQL = f"""WITH {_COSTED_VISITS}
+SELECT {_strip('job_number')} AS job, count(DISTINCT source_file) AS files, count(*) AS visits,
+       sum(seconds) / 3600.0 AS hours, sum(total_sell) AS total_sell, sum(labour) AS labour,
+       sum(material_cost) AS material_cost, sum(material_sell) AS material_sell, sum(row_cost) AS row_cost,
+       sum(v_profit) AS profit
+FROM cv WHERE job_number IS NOT NULL GROUP BY ALL"""
+
+BLANK_NON_SUMMARY_SQL = f"""WITH {_COSTED},
+j AS (SELECT c.source_file, c.line_no, c.is_summary, s.shift_hours, s.total_pay, s.employer_cost,
+             s.total_cost, s.bonus
+      FROM costed c JOIN shifts s ON c.source_file = s.source_file AND c.worker IS NOT DISTINCT FROM s.worker
+                                 AND c.work_date IS NOT DISTINCT FROM s.work_date)
+SELECT source_file, line_no, is_summary,
+       CASE WHEN is_summary THEN shift_hours END AS shift_hours, CASE WHEN is_summary THEN total_pay END AS total_pay,
+       CASE WHEN is_summary THEN employer_cost END AS employer_cost,
+       CASE WHEN is_summary THEN total_cost END AS total_cost, CASE WHEN is_summary THEN bonus END AS bonus
+FROM j"""
+
+ROW_COST_RECONCILIATION_SQL = f"""WITH {_COSTED},
+g AS (SELECT source_file, worker, work_date, count(*) AS visits, any_value(s_total_cost) AS total_cost,
+             sum(row_cost) AS allocated, any_value(s_seconds) AS s
+      FROM rc GROUP BY source_file, worker, work_date)
+SELECT source_file, worker, work_date, visits, total_cost, allocated, {_r2('total_cost - allocated')} AS gap,
+       CASE WHEN s > 0 THEN abs({_r2('total_cost - allocated')}) <= visits * 0.005 + 1e-9
+            ELSE {_r2('total_cost - allocated')} = total_cost END AS within
+FROM g"""
+
+WORKER_UTILISATION_SQL = f"""WITH {_COSTED}
+SELECT worker, pay_month, count(*) AS shifts, sum(hours) AS on_site_hours, sum(total) AS shift_hours,
+       CASE WHEN sum(total) <> 0 THEN sum(hours) / sum(total) END AS utilisation
+FROM pm WHERE worker IS NOT NULL AND pay_month IS NOT NULL GROUP BY ALL"""
+
+TRAVEL_TIME_STATS_SQL = f"""WITH {_COSTED},
+t AS (SELECT worker, pay_month,
+             CASE WHEN epoch(first_on) - epoch(shift_start) >= 0 THEN (epoch(first_on) - epoch(shift_start)) / 60.0 END AS f,
+             CASE WHEN epoch(shift_end) - epoch(last_off) >= 0 THEN (epoch(shift_end) - epoch(last_off)) / 60.0 END AS h
+      FROM pm WHERE worker IS NOT NULL AND pay_month IS NOT NULL)
+SELECT worker, pay_month, count(*) AS shifts, avg(f) AS avg_to_first, avg(h) AS avg_to_home,
+       count(f) AS counted_first, count(h) AS counted_home
+FROM t GROUP BY ALL"""
+
+OVERTIME_BY_PAY_WEEK_SQL = f"""WITH {_COSTED}
+SELECT worker, start_date + CAST((8 - isodow(start_date)) % 7 AS INTEGER) AS week_end, count(*) AS shifts,
+       sum(CASE WHEN scheme = 'weekday' THEN overtime_hours ELSE 0 END) AS weekday_overtime,
+       sum(CASE WHEN scheme = 'weekend' THEN overtime_hours ELSE 0 END) AS weekend_hours,
+       sum(drive_hours) AS drive_hours
+FROM ph WHERE worker IS NOT NULL AND start_date IS NOT NULL GROUP BY ALL"""
+
+OPEN_SHIFTS_SQL = f"""WITH {_COSTED}
+SELECT source_file, worker, work_date, visits, hours, shift_start, last_off
+FROM ph WHERE scheme = 'weekday' AND hours > 0 AND shift_end IS NULL"""
+
+NIGHT_WORK_SUMMARY_SQL = f"""WITH {_COSTED}
+SELECT pay_month, CASE WHEN night THEN 'Night' ELSE 'Day' END AS shift_type, count(*) AS shifts,
+       count(DISTINCT worker) AS workers, sum(hours) AS hours, sum(total_pay) AS total_pay
+FROM shifts WHERE pay_month IS NOT NULL GROUP BY ALL"""
+
+BONUS_BAND_COUNTS_SQL = f"""WITH {_COSTED}
+SELECT pay_month, bonus, count(*) AS shifts, count(DISTINCT worker) AS workers,
+       CAST(bonus * count(*) AS BIGINT) AS amount
+FROM shifts WHERE pay_month IS NOT NULL GROUP BY pay_month, bonus"""
+
+PAYROLL_BY_ROLE_MONTH_SQL = f"""WITH {_COSTED},
+j AS (SELECT c.role, s.pay_month, s.worker, s.total_pay, s.employer_cost
+      FROM costed c JOIN shifts s ON c.source_file = s.source_file AND c.worker IS NOT DISTINCT FROM s.worker
+                                 AND c.work_date IS NOT DISTINCT FROM s.work_date
+      WHERE c.is_summary)
+SELECT role, pay_month, count(*) AS shifts, count(DISTINCT worker) AS workers, sum(total_pay) AS total_pay,
+       sum(employer_cost) AS employer_cost
+FROM j WHERE pay_month IS NOT NULL GROUP BY ALL"""
+
+RATE_CHANGE_SHIFTS_SQL = f"""WITH {_COSTED},
+used AS (SELECT worker, rate_effective AS effective_date, count(*) AS shifts, sum(total_pay) AS total_pay,
+                sum(employer_cost) AS employer_cost
+         FROM shifts WHERE source = 'change' GROUP BY ALL)
+SELECT iv.iworker AS worker, iv.effective_date, coalesce(u.shifts, 0) AS shifts,
+       coalesce(u.total_pay, 0) AS total_pay, coalesce(u.employer_cost, 0) AS employer_cost
+FROM iv LEFT JOIN used u ON iv.iworker = u.worker AND iv.effective_date = u.effective_date"""
+
+TOP_ENGINEERS_BY_PROFIT_SQL = f"""WITH {_COSTED},
+p AS (SELECT pay_month, worker, count(*) AS shifts, sum(total_profit) AS profit FROM shifts
+      WHERE worker IS NOT NULL AND pay_month IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY pay_month ORDER BY profit DESC, worker) AS INTEGER) AS rank FROM p)
+SELECT pay_month, rank, worker, shifts, profit FROM r WHERE rank <= 10"""
+
+TOP_SITES_PER_CUSTOMER_SQL = f"""WITH {_CLEAN},
+b AS (SELECT c.*, {_CUSTOMER.replace('customer_name', 'j.customer_name')} AS customer,
+             {_SITE.replace('site_name', 'j.site_name')} AS site
+      FROM clean c {_RAW_JOIN.format(t='c')}),
+s AS (SELECT customer, site, count(*) AS visits, count(DISTINCT {_strip('job_number')}) AS jobs FROM b
+      WHERE customer IS NOT NULL AND site IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer ORDER BY visits DESC, site) AS rank FROM s)
+SELECT customer, rank, site, visits, jobs FROM r WHERE rank <= 5"""
+
+JOBS_WITHOUT_REVENUE_SQL = f"""WITH {_COSTED},
+j AS (
+  SELECT r.source_file, r.job_number, max(coalesce(c.total_sell, 0)) AS job_value, count(*) AS visits,
+         count(*) FILTER (WHERE r.is_assistant) AS assistant_visits, sum(r.seconds) AS secs,
+         bool_or(NOT r.is_assistant) AS any_eng,
+         sum(CASE WHEN r.is_assistant THEN 0.0 ELSE r.raw_share END) AS zsum,
+         bool_and(coalesce(r.share, 0) = 0) AS all_zero
+  FROM shares r JOIN clean c ON r.source_file = c.source_file AND r.line_no = c.line_no
+  WHERE r.job_number IS NOT NULL GROUP BY r.source_file, r.job_number
+)
+SELECT source_file, job_number, job_value, visits, assistant_visits,
+       CASE WHEN secs <= 0 THEN 'no_hours' WHEN any_eng AND coalesce(zsum, 0) = 0 THEN 'engineer_no_hours'
+            ELSE 'other' END AS reason
+FROM j WHERE job_value <> 0 AND all_zero"""
+
+RECALL_LAG_DAYS_SQL = f"""WITH {_COSTED}
+SELECT r.source_file, r.line_no, r.base_job, r.engineer_recall, max(c.job_travel) AS prior_travel,
+       CAST(CAST(r.job_travel AS DATE) - CAST(max(c.job_travel) AS DATE) AS INTEGER) AS lag_days
+FROM recall r LEFT JOIN recall c ON c.source_file = r.source_file AND c.base_job = r.base_job
+     AND c.worker = r.engineer_recall AND c.job_travel <= r.job_travel
+WHERE r.engineer_recall IS NOT NULL AND r.job_travel IS NOT NULL
+GROUP BY r.source_file, r.line_no, r.base_job, r.engineer_recall, r.job_travel"""
+
+PARTS_BY_JOB_SQL = f"""WITH {_PART_LINES},
+units AS (SELECT *, unnest(range(1, n + 1)) AS unit FROM sized),
+j AS (SELECT nullif({_strip('job_id')}, '') AS job, * FROM units)
+SELECT job, count(*) AS units, sum(part_cost) AS cost, sum(part_sell) AS sell, sum(part_sell) - sum(part_cost) AS profit,
+       count(DISTINCT (source_file, line_no)) AS lines, count(DISTINCT source_file) AS files
+FROM j WHERE job IS NOT NULL GROUP BY job"""
+
+ENGINEER_PARTS_MONTH_SQL = f"""WITH {_PART_LINES},
+units AS (SELECT *, unnest(range(1, n + 1)) AS unit FROM sized)
+SELECT nullif(engineer, '') AS engineer, {_pay_month('CAST(visit_start AS DATE)')} AS pay_month, count(*) AS units,
+       sum(part_cost) AS cost, sum(part_sell) AS sell, count(DISTINCT nullif({_strip('job_id')}, '')) AS jobs
+FROM units WHERE visit_start IS NOT NULL GROUP BY ALL"""
+
+DROP_BLANK_PART_JOBS_SQL = f"""WITH {_PART_LINES},
+units AS (SELECT *, unnest(range(1, n + 1)) AS unit FROM sized)
+SELECT source_file, line_no, CAST(unit AS INTEGER) AS unit, {_strip('job_id')} AS job_id, part_number, part_cost,
+       part_sell
+FROM units WHERE length({_strip('job_id')}) > 0"""
