@@ -55,8 +55,9 @@ def parts_by_part_number(spark: SparkSession, folder: str) -> DataFrame:
     agg = p.groupBy("part_number").agg(
         F.count(F.lit(1)).alias("units"), F.count_distinct("job").alias("jobs"),
         F.sum("part_cost").alias("cost"), F.sum("part_sell").alias("sell"))
-    # The most frequent description, ties to the smallest text.
-    top = (p.groupBy("part_number", "part_description").agg(F.count(F.lit(1)).alias("_c"))
+    # The most frequent description, ties to the smallest text (missing
+    # descriptions are not candidates).
+    top = (p.filter(F.col("part_description").isNotNull()).groupBy("part_number", "part_description").agg(F.count(F.lit(1)).alias("_c"))
            .groupBy("part_number")
            .agg(F.min_by("part_description", F.struct(F.negative(F.col("_c")), F.col("part_description")))
                 .alias("description")))

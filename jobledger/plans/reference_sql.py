@@ -637,3 +637,123 @@ units AS (SELECT *, unnest(range(1, n + 1)) AS unit FROM sized)
 SELECT source_file, line_no, CAST(unit AS INTEGER) AS unit, {_strip('job_id')} AS job_id, part_number, part_cost,
        part_sell
 FROM units WHERE length({_strip('job_id')}) > 0"""
+
+_JOBS_EXPORT = "lower(source_file) LIKE '%.csv' AND lower(source_file) NOT LIKE '%required%'"
+
+EXPORT_VALIDATION_SQL = f"""
+WITH l AS (
+  SELECT source_file, {_tok('engineer')} AS eng, {_tok('job_travel')} AS jt, {_tok('time_on_site')} AS tos,
+         {_tok('time_off_site')} AS tof, {_tok('home_time')} AS ht, {_tok('total_sell')} AS tsell,
+         {_tok('status')} AS st
+  FROM job_visits WHERE {_JOBS_EXPORT}
+),
+p AS (SELECT *, {_stamp('jt')} AS pjt, {_stamp('tos')} AS ptos, {_stamp('tof')} AS ptof, {_stamp('ht')} AS pht FROM l),
+c AS (
+  SELECT source_file, count(*) AS rows,
+         count(*) FILTER (WHERE nullif({_strip('eng')}, '') IS NULL) AS no_worker,
+         count(*) FILTER (WHERE jt IS NOT NULL AND pjt IS NULL) AS bad_travel,
+         count(*) FILTER (WHERE tos IS NOT NULL AND ptos IS NULL) AS bad_on_site,
+         count(*) FILTER (WHERE tof IS NOT NULL AND ptof IS NULL) AS bad_off_site,
+         count(*) FILTER (WHERE tsell IS NOT NULL AND {_money('tsell')} IS NULL) AS bad_sell,
+         count(*) FILTER (WHERE coalesce(ptof < ptos, false)) AS negative_hours,
+         count(*) FILTER (WHERE {_norm('st')} = 'CANCELLED') AS cancelled,
+         count(*) FILTER (WHERE CAST(greatest(pjt, ptos, ptof, pht) AS DATE) > DATE '2025-12-31') AS future
+  FROM p GROUP BY source_file
+),
+g AS (SELECT * EXCLUDE (line_no), count(*) AS copies FROM job_visits WHERE {_JOBS_EXPORT} GROUP BY ALL),
+r AS (SELECT source_file, sum(copies - 1) AS repeated FROM g GROUP BY source_file)
+SELECT c.*, coalesce(r.repeated, 0) AS repeated FROM c LEFT JOIN r USING (source_file)"""
+
+_STAMPS = r"""
+files AS (
+  SELECT file_name, regexp_matches(file_name, '^(.*)(\d{8})(.*)$') AS has,
+         regexp_extract(file_name, '^(.*)(\d{8})(.*)$', 2) AS d8,
+         regexp_replace(file_name, '^(.*)(\d{8})(.*)$', '\1\3') AS series
+  FROM export_files
+),
+st AS (
+  SELECT file_name,
+         CASE WHEN has THEN TRY(make_date(CAST(substr(d8, 1, 4) AS INTEGER), CAST(substr(d8, 5, 2) AS INTEGER),
+                                          CAST(substr(d8, 7, 2) AS INTEGER))) END AS stamp_date,
+         CASE WHEN has THEN series END AS series
+  FROM files
+),
+prev AS (
+  SELECT series, stamp_date, lag(stamp_date) OVER (PARTITION BY series ORDER BY stamp_date) AS prev_stamp
+  FROM (SELECT DISTINCT series, stamp_date FROM st WHERE stamp_date IS NOT NULL)
+),
+fs AS (SELECT st.file_name, st.stamp_date, prev.prev_stamp FROM st LEFT JOIN prev USING (series, stamp_date))"""
+
+LATE_EXPORT_ROWS_SQL = f"""WITH {_CLEAN}, {_STAMPS}
+SELECT c.source_file, any_value(fs.stamp_date) AS stamp_date, any_value(fs.prev_stamp) AS prev_stamp,
+       count(*) AS visits, count(*) FILTER (WHERE CAST(c.job_travel AS DATE) <= fs.prev_stamp) AS late,
+       min(c.job_travel) AS oldest_travel
+FROM clean c LEFT JOIN fs ON c.source_file = fs.file_name
+WHERE lower(c.source_file) NOT LIKE '%required%' GROUP BY c.source_file"""
+
+EXPORT_FILE_STATS_SQL = f"""
+WITH j AS (
+  SELECT source_file, count(*) AS rows, count(DISTINCT nullif({_strip(_tok('engineer'))}, '')) AS workers,
+         count(DISTINCT {_tok('job_number')}) AS jobs, min({_stamp(_tok('job_travel'))}) AS first_ts,
+         max({_stamp(_tok('job_travel'))}) AS last_ts, 'jobs' AS k
+  FROM job_visits WHERE {_JOBS_EXPORT} GROUP BY source_file
+),
+p AS (
+  SELECT source_file, count(*) AS rows, count(DISTINCT {_strip(_tok('engineer'))}) AS workers,
+         count(DISTINCT nullif({_strip(_tok('job_id'))}, '')) AS jobs,
+         min({_stamp(_tok('visit_start_date'))}) AS first_ts, max({_stamp(_tok('visit_start_date'))}) AS last_ts,
+         'parts' AS k
+  FROM part_lines WHERE {_IS_EXPORT} AND lower(source_file) LIKE '%required%' GROUP BY source_file
+),
+s AS (SELECT * FROM j UNION ALL SELECT * FROM p),
+f AS (
+  SELECT file_name, modified_at, size_bytes,
+         CASE WHEN lower(file_name) LIKE '%.csv' AND lower(file_name) LIKE '%required%' THEN 'parts'
+              WHEN lower(file_name) LIKE '%.csv' THEN 'jobs' END AS kind
+  FROM export_files
+)
+SELECT f.file_name, f.kind, f.modified_at, f.size_bytes, coalesce(s.rows, 0) AS rows,
+       coalesce(s.workers, 0) AS workers, coalesce(s.jobs, 0) AS jobs, s.first_ts, s.last_ts
+FROM f LEFT JOIN s ON f.file_name = s.source_file AND f.kind = s.k"""
+
+ROSTER_VALIDATION_SQL = f"""
+WITH r AS (SELECT {_strip('worker')} AS worker, weekday_rate, coalesce(management, false) AS management FROM roster),
+rc AS (SELECT {_strip('worker')} AS worker, effective_date FROM rate_changes)
+SELECT 'duplicate_worker' AS "check", worker, CAST(NULL AS DATE) AS effective_date, count(*) AS rows
+FROM r GROUP BY worker HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_rate_change', worker, effective_date, count(*) FROM rc GROUP BY worker, effective_date
+HAVING count(*) > 1
+UNION ALL
+SELECT 'unknown_rate_worker', worker, effective_date, count(*) FROM rc
+WHERE worker NOT IN (SELECT worker FROM r) GROUP BY worker, effective_date
+UNION ALL
+SELECT 'no_rate', worker, CAST(NULL AS DATE), count(*) FROM r WHERE weekday_rate IS NULL AND NOT management
+GROUP BY worker"""
+
+PARTS_BY_PART_NUMBER_SQL = f"""WITH {_PART_LINES},
+units AS (SELECT *, unnest(range(1, n + 1)) AS unit FROM sized WHERE length(part_number) > 0),
+d AS (
+  SELECT part_number, part_description, row_number() OVER (PARTITION BY part_number
+                                                           ORDER BY count(*) DESC, part_description) AS k
+  FROM units WHERE part_description IS NOT NULL GROUP BY part_number, part_description
+)
+SELECT u.part_number, any_value(d.part_description) AS description, count(*) AS units,
+       count(DISTINCT nullif({_strip('u.job_id')}, '')) AS jobs, sum(u.part_cost) AS cost, sum(u.part_sell) AS sell,
+       CASE WHEN sum(u.part_sell) <> 0 THEN (sum(u.part_sell) - sum(u.part_cost)) / sum(u.part_sell) * 100.0 END
+         AS margin_pct
+FROM units u LEFT JOIN d ON u.part_number = d.part_number AND d.k = 1
+GROUP BY u.part_number"""
+
+PARTS_VS_MATERIALS_SQL = f"""WITH {_CLEAN}, {_PART_LINES},
+units AS (SELECT *, unnest(range(1, n + 1)) AS unit FROM sized),
+p AS (SELECT nullif({_strip('job_id')}, '') AS job, sum(part_cost) AS pc, sum(part_sell) AS ps FROM units
+      GROUP BY 1 HAVING job IS NOT NULL),
+j AS (SELECT {_strip('job_number')} AS job, max(material_cost) AS export_cost, max(material_sell) AS export_sell
+      FROM clean WHERE job_number IS NOT NULL GROUP BY 1)
+SELECT coalesce(j.job, p.job) AS job,
+       CASE WHEN j.job IS NOT NULL AND p.job IS NOT NULL THEN 'both' WHEN j.job IS NOT NULL THEN 'jobs_only'
+            ELSE 'parts_only' END AS side,
+       j.export_cost, j.export_sell, coalesce(p.pc, 0) AS parts_cost, coalesce(p.ps, 0) AS parts_sell,
+       CASE WHEN j.job IS NOT NULL THEN coalesce(j.export_sell, 0) - coalesce(p.ps, 0) END AS gap_sell
+FROM j FULL JOIN p ON j.job = p.job"""
