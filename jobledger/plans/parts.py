@@ -16,9 +16,17 @@ def parts_report(spark: SparkSession, folder: str) -> DataFrame:
     return ops.parts_report(common.tables(spark, folder).part_lines)
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed parts lines, each standing for ``n`` units. Analyses aggregate
+    these weighted by ``n`` rather than exploding units first, so a bulk line
+    costs one row and everything combines map-side before the shuffle."""
+    return ops.conform_parts(common.tables(spark, folder).part_lines)
+
+
 def drop_blank_part_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Parts report rows that name a job."""
-    return ops.drop_blank_part_jobs(parts_report(spark, folder)).select(
+    units = ops.expand_quantity(_lines(spark, folder))
+    return ops.drop_blank_part_jobs(units).select(
         "source_file", "line_no", "unit", "job_id", "part_number", "part_cost", "part_sell")
 
 
@@ -38,9 +46,10 @@ def _job(c: str = "job_id"):
 
 def parts_by_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parts cost, sell and profit per job across all parts exports."""
-    p = parts_report(spark, folder).withColumn("job", _job()).filter(F.col("job").isNotNull())
+    p = _lines(spark, folder).withColumn("job", _job()).filter(F.col("job").isNotNull())
     out = p.groupBy("job").agg(
-        F.count(F.lit(1)).alias("units"), F.sum("part_cost").alias("cost"), F.sum("part_sell").alias("sell"),
+        F.sum("n").cast("long").alias("units"), F.sum(F.col("n") * F.col("part_cost")).alias("cost"),
+        F.sum(F.col("n") * F.col("part_sell")).alias("sell"),
         F.count_distinct("source_file", "line_no").alias("lines"), F.count_distinct("source_file").alias("files"))
     return out.select("job", "units", "cost", "sell", (F.col("sell") - F.col("cost")).alias("profit"),
                       "lines", "files")
@@ -50,14 +59,15 @@ def parts_by_part_number(spark: SparkSession, folder: str) -> DataFrame:
     """Units, jobs, cost, sell and margin per part number, with its most
     frequent description. A few part numbers carry most lines: every
     aggregate here combines map-side before the shuffle."""
-    p = (parts_report(spark, folder).filter(F.length("part_number") > 0)
+    p = (_lines(spark, folder).filter(F.length("part_number") > 0)
          .withColumn("job", _job()))
     agg = p.groupBy("part_number").agg(
-        F.count(F.lit(1)).alias("units"), F.count_distinct("job").alias("jobs"),
-        F.sum("part_cost").alias("cost"), F.sum("part_sell").alias("sell"))
+        F.sum("n").cast("long").alias("units"), F.count_distinct("job").alias("jobs"),
+        F.sum(F.col("n") * F.col("part_cost")).alias("cost"), F.sum(F.col("n") * F.col("part_sell")).alias("sell"))
     # The most frequent description, ties to the smallest text (missing
     # descriptions are not candidates).
-    top = (p.filter(F.col("part_description").isNotNull()).groupBy("part_number", "part_description").agg(F.count(F.lit(1)).alias("_c"))
+    top = (p.filter(F.col("part_description").isNotNull()).groupBy("part_number", "part_description")
+           .agg(F.sum("n").alias("_c"))
            .groupBy("part_number")
            .agg(F.min_by("part_description", F.struct(F.negative(F.col("_c")), F.col("part_description")))
                 .alias("description")))
@@ -83,9 +93,9 @@ def parts_vs_materials(spark: SparkSession, folder: str) -> DataFrame:
 
 def engineer_parts_month(spark: SparkSession, folder: str) -> DataFrame:
     """Units and value of parts fitted per engineer per pay month."""
-    p = parts_report(spark, folder).filter(F.col("visit_start").isNotNull())
+    p = _lines(spark, folder).filter(F.col("visit_start").isNotNull())
     p = p.withColumns({"engineer": F.when(F.length("engineer") > 0, F.col("engineer")),
                        "pay_month": pay_month(F.to_date("visit_start")), "job": _job()})
     return p.groupBy("engineer", "pay_month").agg(
-        F.count(F.lit(1)).alias("units"), F.sum("part_cost").alias("cost"), F.sum("part_sell").alias("sell"),
-        F.count_distinct("job").alias("jobs"))
+        F.sum("n").cast("long").alias("units"), F.sum(F.col("n") * F.col("part_cost")).alias("cost"),
+        F.sum(F.col("n") * F.col("part_sell")).alias("sell"), F.count_distinct("job").alias("jobs"))
