@@ -94,3 +94,20 @@ def test_inbox_processes_each_export_once(spark, scratch):
     assert names == {n for n in listing if n.lower().endswith(".csv")}
     jobs_rows = {r.file_name: r.output_rows for r in first if r.kind == "jobs"}
     assert all(v is not None and v >= 0 for v in jobs_rows.values())
+
+
+def test_streamed_visit_hours_equal_the_batch_result(spark, scratch):
+    from jobledger.plans import jobs
+    from jobledger.streaming.running import stream_visit_hours_table
+
+    folder = data_dir("sf0.001")
+    src = os.path.join(folder, "job_visits.parquet")
+    streamed = stream_visit_hours_table(spark, src, os.path.join(scratch, "t"), os.path.join(scratch, "c"))
+    v = jobs.clean(Tables(spark, folder).job_visits).filter(F.col("worker").isNotNull() & F.col("job_travel").isNotNull())
+    batch = v.groupBy("worker", F.to_date("job_travel").alias("travel_date")).agg(
+        F.count(F.lit(1)).alias("visits"), (F.sum("seconds") / 3600.0).alias("hours"),
+        F.max("time_off_site").alias("last_off"))
+    def rows(df):
+        return sorted((r.worker, r.travel_date, r.visits, round(r.hours, 9), r.last_off) for r in df.collect())
+
+    assert rows(streamed) == rows(batch)
