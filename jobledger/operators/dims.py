@@ -95,8 +95,16 @@ def attach_roster(visits: DataFrame, roster: DataFrame, max_broadcast_rows: int)
     Adds ``in_roster``; an unlisted or null worker has every flag false and
     null rates and promotion date.
     """
-    dim = keyed_roster(roster).withColumnRenamed("worker", "_rw").withColumn("in_roster", F.lit(True))
+    # The roster side's salt is -1 for every named worker; written as an
+    # expression of the row so that it stays a join key and is not folded away.
+    rs = F.when(F.col("_rw").isNull(), F.xxhash64("_rw")).otherwise(F.lit(-1).cast("long"))
+    dim = (keyed_roster(roster).withColumnRenamed("worker", "_rw")
+           .withColumns({"in_roster": F.lit(True), "_rs": rs}))
     dim = sized(dim, max_broadcast_rows)
-    out = visits.join(dim, visits["worker"] == dim["_rw"], "left").drop("_rw")
+    # Visits without a worker match nothing; when the join shuffles, a hash
+    # of the line spreads them instead of sending them all to one partition.
+    salt = F.when(F.col("worker").isNull(), F.xxhash64("source_file", "line_no")).otherwise(F.lit(-1).cast("long"))
+    v = visits.withColumn("_vs", salt)
+    out = v.join(dim, (v["worker"] == dim["_rw"]) & (v["_vs"] == dim["_rs"]), "left").drop("_rw", "_rs", "_vs")
     fill = {f: F.coalesce(F.col(f), F.lit(False)) for f in ROSTER_FLAGS + ("in_roster",)}
     return out.withColumns(fill)
