@@ -272,12 +272,12 @@ def first_time_fix_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_sites(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct sites per worker and per customer (HyperLogLog++,
-    about 2% relative error), with exact visit counts."""
+    """Approximate distinct sites per worker and per customer (HyperLogLog++
+    at 1% standard error, so well inside 5%), with exact visit counts."""
     v = common.clean(spark, folder).withColumns({"site": _site(), "customer": blank_to_null("customer_name")})
     def by(dim: str, col: str) -> DataFrame:
         return (v.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("name"))
-                .agg(F.count(F.lit(1)).alias("visits"), F.approx_count_distinct("site", 0.02).alias("sites"))
+                .agg(F.count(F.lit(1)).alias("visits"), F.approx_count_distinct("site", 0.01).alias("sites"))
                 .select(F.lit(dim).alias("dimension"), "name", "visits", "sites"))
     return by("worker", "worker").unionByName(by("customer", "customer"))
 
