@@ -757,3 +757,19 @@ SELECT coalesce(j.job, p.job) AS job,
        j.export_cost, j.export_sell, coalesce(p.pc, 0) AS parts_cost, coalesce(p.ps, 0) AS parts_sell,
        CASE WHEN j.job IS NOT NULL THEN coalesce(j.export_sell, 0) - coalesce(p.ps, 0) END AS gap_sell
 FROM j FULL JOIN p ON j.job = p.job"""
+
+_LATEST = "(modified_at, source_file, line_no)"
+
+MERGE_VISIT_EXPORTS_SQL = f"""WITH {_CLEAN},
+v AS (
+  SELECT c.* REPLACE ({_strip('c.job_number')} AS job_number), f.modified_at
+  FROM clean c LEFT JOIN export_files f ON f.file_name = c.source_file
+  WHERE {_strip('c.job_number')} IS NOT NULL AND c.worker IS NOT NULL AND c.job_travel IS NOT NULL
+)
+SELECT job_number, worker, job_travel,
+       arg_max(source_file, {_LATEST}) AS source_file, arg_max(line_no, {_LATEST}) AS line_no,
+       arg_max(time_on_site, {_LATEST}) AS time_on_site, arg_max(time_off_site, {_LATEST}) AS time_off_site,
+       arg_max(home_time, {_LATEST}) AS home_time, arg_max(total_sell, {_LATEST}) AS total_sell,
+       arg_max(material_sell, {_LATEST}) AS material_sell, arg_max(material_cost, {_LATEST}) AS material_cost,
+       arg_max(labour, {_LATEST}) AS labour, count(*) AS versions
+FROM v GROUP BY ALL"""
