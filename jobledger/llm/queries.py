@@ -10,16 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.llm import language
+from jobledger.llm.corpus_model import score_resemblance
 from jobledger.llm.decontamination import find_leaks
+from jobledger.llm.language import identify_languages
 from jobledger.llm.mixing import mix_sources
 from jobledger.llm.privacy import KINDS, PATTERNS, find_personal_data
+from jobledger.llm.quality import judge_quality
 from jobledger.llm.simhash import near_duplicates
 from jobledger.llm.toxicity import score, train
+from jobledger.llm.url_filter import judge_urls
 from jobledger.sources.tables import read_table
 
 FOLD = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
 """Labelled documents of fold 0 are held out from training."""
 
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with their number of changed words."""
@@ -59,3 +66,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document."""
     return mix_sources(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to block by their address."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each page, by a text model of the documents' languages."""
+    return identify_languages(read_table(spark, folder, "pages"), language.train(read_table(spark, folder, "documents")))
+
+
+def resemblance_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles those labelled as good."""
+    return score_resemblance(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), F.col("quality") == 1)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document and whether to keep it."""
+    return judge_quality(read_table(spark, folder, "documents"))
