@@ -91,42 +91,74 @@ def _calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) ->
     return ToxicityModel(model.weights, model.bias, w[0] / spread, w[1] - w[0] * middle / spread)
 
 
-def _shared(ids: np.ndarray, first_byte: np.ndarray, least: int = 3) -> np.ndarray:
-    """Which n-grams occur in ``least`` texts or more; rarer ones would only
-    let the model learn single texts by heart."""
-    seen = np.zeros(1 << TABLE_BITS, np.int32)
-    for a, b in zip(first_byte, np.r_[first_byte[1:], ids.shape[1]]):
-        own = np.unique(ids[:, a:b])
-        seen[own[own >= 0]] += 1
-    return seen >= least
+@dataclass(frozen=True)
+class _Passages:
+    """The n-grams of training passages, one passage after the other."""
+
+    grams: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    text: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes], at_once: int = 200) -> _Passages:
+        grams, sizes, owners = [np.empty(0, np.int32)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for first in range(0, len(texts), at_once):
+            ids, start, text = subwords(texts[first:first + at_once])
+            real = ids.T >= 0
+            grams.append(ids.T[real])
+            sizes.append(np.add.reduceat(real.sum(1), start) if len(start) else np.empty(0, np.int64))
+            owners.append(text + first)
+        size = np.concatenate(sizes)
+        return cls(np.concatenate(grams), np.cumsum(size) - size, size, np.concatenate(owners))
+
+    def means(self, weights: np.ndarray, at_once: int = 1 << 15) -> np.ndarray:
+        """The mean weight of each passage's n-grams."""
+        out = np.zeros(len(self.size))
+        for a in range(0, len(out), at_once):
+            size, start = self.size[a:a + at_once], self.start[a:a + at_once]
+            of = np.repeat(np.arange(len(size)), size)
+            out[a:a + at_once] = np.bincount(of, weights[self.grams[start[0]:start[0] + len(of)]], len(size))
+        return out / np.maximum(self.size, 1)
+
+    def pick(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of some passages, and which of these each belongs to."""
+        size = self.size[rows]
+        of = np.repeat(np.arange(len(rows)), size)
+        return self.grams[np.arange(len(of)) - (np.cumsum(size) - size)[of] + self.start[rows][of]], of
+
+    def shared(self, least: int = 3) -> np.ndarray:
+        """1 for n-grams that occur in ``least`` texts or more, else 0; by rarer
+        ones the model would only learn single texts by heart."""
+        seen = np.zeros(1 << TABLE_BITS, np.int32)
+        first = np.flatnonzero(np.r_[True, self.text[1:] != self.text[:-1]]) if len(self.text) else []
+        for own in np.split(self.grams, self.start[first][1:]):
+            seen[np.unique(own)] += 1
+        return (seen >= least).astype(np.float32)
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, dims: int = 8, epochs: int = 12, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax layer together on labelled texts.
 
-    A toxic text is mostly harmless words, so in the second half of the epochs only
-    its passage with the largest margin stands for it. Passages of other texts are all
-    harmless; each epoch draws as many again as the toxic texts have, at least
-    a quarter of them.
+    A toxic text is mostly harmless words, so in the second half of the epochs
+    only its passage with the largest margin stands for it. Passages of other
+    texts are all harmless; each epoch draws as many of them as the toxic texts
+    have, at least a quarter of them.
     """
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 4.0 if len(toxic) and toxic.all() else -4.0)
     rng = np.random.default_rng(seed)
-    ids, start, text = subwords(texts)
-    ids[~np.append(_shared(ids, start[np.r_[True, text[1:] != text[:-1]]]), True)[ids]] = -1
-    size = np.diff(np.r_[start, ids.shape[1]])
-    table = rng.normal(0, 0.1, (1 << TABLE_BITS, dims)).astype(np.float32)
-    table = np.vstack([table, np.zeros((1, dims), np.float32)])
+    passages = _Passages.of(texts)
+    text, use = passages.text, passages.shared()[:, None]
+    table = rng.normal(0, 0.1, (1 << TABLE_BITS, dims)).astype(np.float32) * use
     layer = rng.normal(0, 0.5, dims).astype(np.float32)
     bias, past_table, past_layer = 0.0, np.full((len(table), 1), 1e-3, np.float32), np.full(dims + 1, 1e-3)
     bad, good = np.flatnonzero(toxic[text]), np.flatnonzero(~toxic[text])
-    model = ToxicityModel(table[:-1] @ layer, bias)
     for epoch in range(epochs):
         chosen = bad
         if epoch >= epochs // 2:
-            total = np.add.reduceat(np.append(model.weights, 0)[ids].sum(0), start)
-            margin = total / np.maximum(np.add.reduceat((ids >= 0).sum(0), start), 1)
+            margin = passages.means(table @ layer)
             order = bad[np.lexsort((-margin[bad], text[bad]))]
             chosen = order[np.r_[True, text[order[1:]] != text[order[:-1]]]]
         others = rng.permutation(good)[:max(len(bad), len(good) // 4)]
@@ -135,29 +167,26 @@ def fit(texts: list[bytes], toxic: np.ndarray, dims: int = 8, epochs: int = 12,
         batch = min(512, max(16, len(rows) // 64))
         for at in range(0, len(rows), batch):
             some = rows[at:at + batch]
-            of = np.repeat(np.arange(len(some)), size[some])
-            byte = np.arange(len(of)) - (np.cumsum(size[some]) - size[some])[of] + start[some][of]
-            grams, of = ids[:, byte].ravel(), np.tile(of, len(GRAMS))
-            grams, of = grams[grams >= 0], of[grams >= 0]
-            n = np.maximum(np.bincount(of, minlength=len(some)), 1)[:, None]
+            grams, of = passages.pick(some)
+            n = np.maximum(passages.size[some], 1)[:, None]
             mean = np.stack([np.bincount(of, table[grams, k], len(some)) for k in range(dims)], 1) / n
             p = 1 / (1 + np.exp(-np.clip(mean @ layer + bias, -30, 30)))
             slope = (p - toxic[text[some]]) * weigh[some]
             used, place = np.unique(grams, return_inverse=True)
             back = slope[:, None] * layer / n
-            step = np.stack([np.bincount(place, back[of, k], len(used)) for k in range(dims)], 1)
+            step = np.stack([np.bincount(place, back[of, k], len(used)) for k in range(dims)], 1) * use[used]
             past_table[used] += (step ** 2).mean(1, keepdims=True)
             g = np.append(slope @ mean, slope.sum()) / len(some)
             past_layer += g ** 2
             table[used] -= 0.5 * step / np.sqrt(past_table[used])
             move = 0.1 * g / np.sqrt(past_layer)
             layer, bias = layer - move[:-1].astype(np.float32), bias - move[-1]
-        model = ToxicityModel((table[:-1] @ layer).astype(np.float32), float(bias))
-    return _calibrated(model, model.margins(texts), toxic)
+    model = ToxicityModel((table @ layer).astype(np.float32), float(bias))
+    return _calibrated(model, np.concatenate([model.margins(texts[a:a + 500]) for a in range(0, len(texts), 500)]), toxic)
 
 
-def train(docs: DataFrame, labels: DataFrame, keep: Column | None = None, toxic_texts: int = 2000,
-          other_texts: int = 4000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, keep: Column | None = None, toxic_texts: int = 1500,
+          other_texts: int = 2500) -> ToxicityModel:
     """Fit a model on a bounded sample of labelled documents.
 
     At most ``toxic_texts`` and ``other_texts`` documents of the two classes,
