@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobledger.operators.materialize import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK = 20_000
+CHUNK = 2_000
 """Documents paired in one task; what is left of each chunk meets in the next round."""
 
 
