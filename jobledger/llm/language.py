@@ -47,12 +47,13 @@ class LanguageModel:
 def train(docs: DataFrame, texts: int = 500) -> LanguageModel:
     """Fit a model on at most ``texts`` documents of each language, those with
     the least hash."""
-    languages = [r[0] for r in docs.filter("lang is not null and text is not null").select("lang").distinct().orderBy("lang").collect()]
+    known = docs.filter("lang is not null and text is not null")
+    languages = [r[0] for r in known.select("lang").distinct().orderBy("lang").collect()]
     counts = np.full((max(1, len(languages)), 1 << TABLE_BITS), 0.1)
     for row, lang in zip(counts, languages):
-        chosen = docs.filter((F.col("lang") == lang) & F.col("text").isNotNull()).select(
-            "text", F.xxhash64("doc_id").alias("h"), "doc_id")
-        for text, *_ in chosen.orderBy("h", "doc_id").limit(texts).collect():
+        own = known.filter(F.col("lang") == lang)
+        chosen = own.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
+        for (text,) in own.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").toLocalIterator():
             np.add.at(row, _numbers(text), 1)
     return LanguageModel(languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32))
 
