@@ -17,6 +17,7 @@ from jobledger.llm.language import identify_languages
 from jobledger.llm.mixing import mix_sources
 from jobledger.llm.privacy import KINDS, PATTERNS, find_personal_data
 from jobledger.llm.quality import judge_quality
+from jobledger.llm.repeats import remove_repeats
 from jobledger.llm.simhash import near_duplicates
 from jobledger.llm.toxicity import score, train
 from jobledger.llm.url_filter import judge_urls
@@ -86,3 +87,8 @@ def resemblance_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of each document and whether to keep it."""
     return judge_quality(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier ones."""
+    return remove_repeats(read_table(spark, folder, "documents"))
