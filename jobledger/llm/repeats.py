@@ -25,33 +25,53 @@ passage has one, which begins at most so many bytes after it."""
 CONTEXT = BEFORE + LENGTH
 SHARD_CONTEXTS = 1 << 15
 
-ANCHORS = {"anchor": np.uint64, "doc": np.int64, "text": np.int64, "place": np.int32}
+ANCHORS = {"anchor": np.uint32, "doc": np.int64, "text": np.int64, "place": np.int32}
 CONTEXTS = ANCHORS | {"context": np.dtype(f"S{CONTEXT}"), "left": np.int8, "right": np.int8}
 
 
 def _packed_schema(columns: dict) -> str:
-    return ", ".join(["part int", *(f"{c} binary" for c in columns)])
+    return ", ".join(["part int, size int", *(f"{c} binary" for c in columns)])
 
 
-def _deal(values: dict[str, np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
-    """One row for each part of the anchors, holding arrays as bytes: far fewer
-    and smaller rows to shuffle than one for each anchor."""
-    part = (values["anchor"] % np.uint64(parts)).astype(np.int32)
+def _squeezed(values: np.ndarray) -> bytes:
+    """Array as compressed bytes, numbers with their first bytes first."""
+    if values.dtype.kind != "S":
+        values = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(data: bytes, count: int, kind: np.dtype) -> np.ndarray:
+    kind = np.dtype(kind)
+    raw = np.frombuffer(pa.decompress(data, count * kind.itemsize, "zstd", asbytes=True), np.uint8)
+    return raw.view(kind) if kind.kind == "S" else np.ascontiguousarray(raw.reshape(kind.itemsize, -1).T).view(kind)[:, 0]
+
+
+def _deal(hashes: np.ndarray, values: dict[str, np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """One row for each part of the anchors, holding whole arrays: far fewer
+    and smaller rows to shuffle than one for each anchor.
+
+    The lower bits of an anchor's hash choose the part, the upper ones stand
+    for the anchor there. Two that fall together only cost a comparison.
+    """
+    values = {"anchor": (hashes >> np.uint64(32)).astype(np.uint32), **values}
+    part = (hashes % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     present, start = np.unique(part[order], return_index=True)
     cuts = [*start.tolist(), len(part)]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(present), *(pa.array([v[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-                              for v in values.values())], ["part", *values])
+        [pa.array(present), pa.array(np.diff(cuts).astype(np.int32)),
+         *(pa.array([_squeezed(v[order[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for v in values.values())],
+        ["part", "size", *values])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], columns: dict) -> dict[str, np.ndarray]:
     """The arrays of all rows of a task, sorted by anchor."""
-    found = {c: [] for c in columns}
+    found = {c: [np.empty(0, kind)] for c, kind in columns.items()}
     for batch in batches:
-        for c in columns:
-            found[c] += batch.column(c).to_pylist()
-    values = {c: np.frombuffer(b"".join(found.pop(c)), kind) for c, kind in columns.items()}
+        sizes = batch.column("size").to_pylist()
+        for c, kind in columns.items():
+            found[c] += [_restored(x, n, kind) for x, n in zip(batch.column(c).to_pylist(), sizes)]
+    values = {c: np.concatenate(found.pop(c)) for c in columns}
     order = np.argsort(values["anchor"], kind="stable")
     return {c: values.pop(c)[order] for c in columns}
 
@@ -68,7 +88,7 @@ def _anchors(parts: int):
             text = np.searchsorted(first, at, "right") - 1
             whole = (at + GRAM <= first[text + 1]) & (first[text + 1] - first[text] >= LENGTH)
             at, text = at[whole], text[whole]
-            yield from _deal({"anchor": hashes[at], "doc": batch.column("doc_id").to_numpy()[text],
+            yield from _deal(hashes[at], {"doc": batch.column("doc_id").to_numpy()[text],
                               "text": batch.column("text_key").to_numpy()[text],
                               "place": (at - first[text]).astype(np.int32)}, parts)
     return run
@@ -105,9 +125,8 @@ def _contexts(parts: int):
             place, size = np.concatenate(places), np.repeat([len(t) for t in texts], count)
             at = place + np.repeat(first, count)
             rows = np.lib.stride_tricks.sliding_window_view(data, CONTEXT)[at - BEFORE]
-            gram = mix(byte_grams(data, GRAM))[at]
-            yield from _deal({
-                "anchor": gram, "doc": np.repeat(batch.column("doc_id").to_numpy(), count),
+            yield from _deal(mix(byte_grams(data, GRAM))[at], {
+                "doc": np.repeat(batch.column("doc_id").to_numpy(), count),
                 "text": np.repeat(batch.column("text_key").to_numpy(), count), "place": place.astype(np.int32),
                 "context": np.ascontiguousarray(rows).view(f"S{CONTEXT}")[:, 0],
                 "left": np.maximum(BEFORE - place, 0).astype(np.int8),
@@ -126,13 +145,13 @@ def _repeated(v: dict[str, np.ndarray]) -> pa.RecordBatch:
     for column in wide.view(np.uint64).T:
         code = mix(code * np.uint64(0x9E3779B97F4A7C15) + column)
     _, one, of = np.unique(code, return_index=True, return_inverse=True)
-    # 0 ends the text, 1 each context; bytes follow from 2.
-    symbols = np.ones((len(one), CONTEXT + 1), np.uint16)
-    symbols[:, :-1] = rows[one].astype(np.uint16) + 2
+    # 0 ends the text, 1 each context; bytes follow from 2, as UTF-8 never uses the last two.
+    symbols = np.ones((len(one), CONTEXT + 1), np.uint8)
+    symbols[:, :-1] = rows[one] + np.uint8(2)
     column = np.arange(CONTEXT)
     left, right = v["left"][one, None], v["right"][one, None]
     symbols[:, :-1][(column < left) | (column >= CONTEXT - right)] = 1
-    text = np.append(symbols.ravel(), np.uint16(0))
+    text = np.append(symbols.ravel(), np.uint8(0))
     order = suffix_array(text)
     start = np.flatnonzero(~permuted_repeats(text, order, LENGTH)[order])
     earliest = np.full(len(one), np.iinfo(np.int64).max)

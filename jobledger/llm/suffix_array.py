@@ -88,14 +88,23 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         done = size[equal] <= step
         same[equal[done] + 1] = True
         equal, step = equal[~done], step + 1
+    # A name is the number of substrings before the first one that is equal.
     name = np.empty(len(left), np.int64)
-    name[place[order]] = np.cumsum(~same) - 1
+    name[place[order]] = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    tied = place[order[same | np.append(same[1:], False)]]
     reach = 1
-    while (most := int(name.max())) + 1 < len(name):
+    while len(tied):
         # Names of neighbours together name runs of twice the length.
-        pair = name * (most + 2)
-        pair[:-reach] += name[reach:] + 1
-        name = np.unique(pair, return_inverse=True)[1]
+        second = np.where(tied + reach < len(name), name[np.minimum(tied + reach, len(name) - 1)] + 1, 0)
+        pair = name[tied] * (len(name) + 1) + second
+        by = np.argsort(pair)
+        tied, pair = tied[by], pair[by]
+        old = name[tied]
+        new = np.append(True, pair[1:] != pair[:-1])
+        at = np.arange(len(tied))
+        group = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), at, 0))
+        name[tied] = old + np.maximum.accumulate(np.where(new, at, 0)) - group
+        tied = tied[~new | np.append(~new[1:], False)]
         reach *= 2
     order = np.empty(len(left), np.int64)
     order[name] = left
@@ -108,8 +117,13 @@ def permuted_repeats(text: np.ndarray, order: np.ndarray, length: int) -> np.nda
     before = np.full(len(text), -1)
     before[order[1:]] = order[:-1]
     place = np.flatnonzero((before >= 0) & (np.maximum(before, np.arange(len(text))) + length <= len(text)))
-    for step in range(length):
+    if text.dtype == np.uint8 and length >= 8:  # eight symbols at once
+        text = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
+        steps = [*range(0, length - 8, 8), length - 8]
+    else:
+        steps = range(length)
+    for step in steps:
         place = place[text[place + step] == text[before[place] + step]]
-    out = np.zeros(len(text), bool)
+    out = np.zeros(len(before), bool)
     out[place] = True
     return out
