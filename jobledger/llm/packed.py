@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 """Texts handled at once; one longer text is a piece of its own."""
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])

@@ -189,12 +189,14 @@ def sanitise(docs: DataFrame) -> DataFrame:
              .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.first("spans").alias("_spans")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("text")
-            text = [t if t is None or not s else _clean(t, s) for t, s in
-                    zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist())]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(text, batch.schema.field(at).type)).select(
-                range(batch.num_columns - 1))
+        for batch, texts in pieces(batches):
+            at, last = batch.schema.get_field_index("text"), batch.num_columns - 1
+            spans = batch.column(last).to_pylist()
+            if any(spans):
+                text = [None if missing else _clean(raw.decode(errors="replace"), own or [])
+                        for raw, own, missing in zip(texts, spans, batch.column(at).is_null().to_pylist())]
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(text, batch.schema.field(at).type))
+            yield batch.select(range(last))
 
     joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
     return joined.select(*(docs[c] for c in docs.columns), "_spans").mapInArrow(run, docs.schema)
