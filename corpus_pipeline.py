@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobledger.llm.decontamination import drop_leaks
 from jobledger.llm.mixing import mixed_documents
@@ -22,7 +23,8 @@ from jobledger.sources.tables import read_table
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop toxic documents, by a model fitted to the labelled ones."""
-    return drop_toxic(docs, train(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), FOLD != 0))
+    known = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return drop_toxic(docs, train(*known, F.expr(f"{FOLD} <> 0")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

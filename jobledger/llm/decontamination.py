@@ -96,7 +96,7 @@ class PassageIndex:
         return cls(ids, items, keys[order], item[order], offset[order], share)
 
     def matches(self, texts: list[bytes]) -> list[tuple[int, int, int, int]]:
-        """(text, item, edits, word at which the item would start) of each item
+        """(text, item, edits, about the word at which it starts) of each item
         in a text, once each, with the fewest edits."""
         split = words(texts, NOT_WORD)
         hashes, first = split.hashes(), split.first_word()
@@ -152,7 +152,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> Dat
 
     Texts are compared as lower-cased words without punctuation. An item is in
     a document if some part of it takes at most ``share`` of the item's words
-    as edits. Returns (doc_id, item_id, edits, item_words, first_word) once per
+    as edits. Returns (doc_id, item_id, edits, item_words, first_word), the last
+    being about the word at which the item starts, once per
     row of ``docs`` and item found; documents without an item give no row. Null
     and empty texts hold nothing, and items of fewer than ``MIN_WORDS`` words
     prove nothing, so neither match. Repeated rows of either table are reported

@@ -23,7 +23,7 @@ from jobledger.llm.toxicity import score, train
 from jobledger.llm.url_filter import judge_urls
 from jobledger.sources.tables import read_table
 
-FOLD = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+FOLD = "crc32(cast(cast(doc_id as string) as binary)) % 5"
 """Labelled documents of fold 0 are held out from training."""
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -58,8 +58,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score per document, by a model that never saw fold 0."""
     docs = read_table(spark, folder, "documents")
-    model = train(docs, read_table(spark, folder, "labels"), FOLD != 0)
-    return score(docs, model).select("doc_id", (FOLD == 0).alias("held_out"), "score",
+    model = train(docs, read_table(spark, folder, "labels"), F.expr(f"{FOLD} <> 0"))
+    return score(docs, model).select("doc_id", F.expr(f"{FOLD} = 0").alias("held_out"), "score",
                                      (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

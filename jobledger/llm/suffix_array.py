@@ -117,7 +117,7 @@ def permuted_repeats(text: np.ndarray, order: np.ndarray, length: int) -> np.nda
     before = np.full(len(text), -1)
     before[order[1:]] = order[:-1]
     place = np.flatnonzero((before >= 0) & (np.maximum(before, np.arange(len(text))) + length <= len(text)))
-    if text.dtype == np.uint8 and length >= 8:  # eight symbols at once
+    if text.dtype == np.uint8 and 8 <= length <= len(text):  # eight symbols at once
         text = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
         steps = [*range(0, length - 8, 8), length - 8]
     else:
