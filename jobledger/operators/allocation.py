@@ -5,7 +5,7 @@ Job and family windows share one shuffle: visits are partitioned by
 variants - which satisfies every job-level window below, while a large job
 family (a framework contract can hold a tenth of all visits) is spread over
 as many partitions as it has follow-up jobs. Rows without a job number have
-no job to share with and are spread by row id.
+no job to share with and are spread by a hash of the line.
 """
 
 from __future__ import annotations
@@ -37,14 +37,14 @@ CHUNK_KEYS = ("source_file", "base_job", "seq", "chunk_salt")
 
 def chunk_keys() -> list[Column]:
     """Partition keys shared by the job and recall windows; ``chunk_salt`` is
-    -1 for visits with a job number and their row id otherwise."""
+    -1 for visits with a job number and a hash of the line otherwise."""
     return [F.col(c) for c in CHUNK_KEYS]
 
 
 def with_chunk_salt(visits: DataFrame) -> DataFrame:
     """Adds ``chunk_salt`` and partitions the visits by the chunk keys, the
     one shuffle that every job and recall window then reuses."""
-    salt = F.when(F.col("base_job").isNull(), F.col("rid")).otherwise(F.lit(-1))
+    salt = F.when(F.col("base_job").isNull(), F.xxhash64("source_file", "line_no")).otherwise(F.lit(-1))
     return visits.withColumn("chunk_salt", salt).repartition(*CHUNK_KEYS)
 
 

@@ -38,6 +38,11 @@ def export_lines(raw: DataFrame) -> DataFrame:
     return lines.withColumns({c: null_tokens_to_null(c) for c in text})
 
 
+def drop_cancelled(lines: DataFrame) -> DataFrame:
+    """Leave out visits with the status 'cancelled'; a null status stays."""
+    return lines.filter(~norm("status").eqNullSafe("CANCELLED")) if "status" in lines.columns else lines
+
+
 def with_row_id(df: DataFrame, typed: dict) -> DataFrame:
     """Add the ``typed`` columns together with ``rid``, a row id used only to
     break ties between otherwise identical copies.
@@ -73,9 +78,7 @@ def clean_visits(parsed: DataFrame, as_of: dt.date = dt.date(2025, 12, 31)) -> D
     materials out of quoted 'Q0' jobs, derives labour, and names the worker by
     the trimmed engineer name.
     """
-    df = parsed
-    if "status" in df.columns:
-        df = df.filter(~norm("status").eqNullSafe("CANCELLED"))
+    df = drop_cancelled(parsed)
     if "time_on_site" in df.columns:
         df = df.withColumn("job_travel", F.coalesce("job_travel", "time_on_site"))
     times = [c for c in TIME_COLUMNS if c in df.columns]
@@ -96,8 +99,9 @@ def clean_visits(parsed: DataFrame, as_of: dt.date = dt.date(2025, 12, 31)) -> D
         df = df.withColumn("labour", nz("total_sell") - nz("material_sell"))
     else:
         df = df.withColumn("labour", F.lit(None).cast("double"))
-    df = df.withColumn("worker", blank_to_null("engineer"))
-    drop = [c for c in ("job_ref_1", "status") + UNUSED_COLUMNS if c in df.columns]
+    if "worker" not in df.columns:  # else the rows are partitioned by it already
+        df = df.withColumn("worker", blank_to_null("engineer"))
+    drop = [c for c in ("job_ref_1",) + UNUSED_COLUMNS if c in df.columns]
     return df.drop(*drop)
 
 

@@ -1,8 +1,7 @@
 """Worker dimensions: the roster and the dated pay-rate history.
 
-Both tables grow with the workforce, so neither is broadcast blindly:
-``sized`` counts at most ``max_rows + 1`` rows and broadcasts only below
-that bound, otherwise the join runs as a shuffle on the worker key.
+Both tables grow with the workforce, so neither is broadcast by force: Spark
+chooses by the size it measures, and otherwise shuffles on the worker key.
 """
 
 from __future__ import annotations
@@ -22,12 +21,6 @@ class InvalidDimensionError(ValueError):
     """The roster or rate history has duplicate keys, which would multiply rows."""
 
 
-def sized(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def keyed_roster(roster: DataFrame) -> DataFrame:
     """Roster keyed by the trimmed worker name (case kept), flags non-null."""
     cols = [strip("worker").alias("worker"), "weekday_rate", "weekend_rate", "promoted_on"]
@@ -89,7 +82,7 @@ def ensure_unique_keys(roster: DataFrame, rate_changes: DataFrame | None = None)
                 + ", ".join(f"{x.worker!r} on {x.effective_date}" for x in dups))
 
 
-def attach_roster(visits: DataFrame, roster: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def attach_roster(visits: DataFrame, roster: DataFrame) -> DataFrame:
     """Left-join roster attributes on the trimmed, case-sensitive worker name.
 
     Adds ``in_roster``; an unlisted or null worker has every flag false and
@@ -100,7 +93,6 @@ def attach_roster(visits: DataFrame, roster: DataFrame, max_broadcast_rows: int)
     rs = F.when(F.col("_rw").isNull(), F.xxhash64("_rw")).otherwise(F.lit(-1).cast("long"))
     dim = (keyed_roster(roster).withColumnRenamed("worker", "_rw")
            .withColumns({"in_roster": F.lit(True), "_rs": rs}))
-    dim = sized(dim, max_broadcast_rows)
     # Visits without a worker match nothing; when the join shuffles, a hash
     # of the line spreads them instead of sending them all to one partition.
     salt = F.when(F.col("worker").isNull(), F.xxhash64("source_file", "line_no")).otherwise(F.lit(-1).cast("long"))

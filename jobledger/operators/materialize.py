@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
@@ -24,9 +23,9 @@ def materialize(df: DataFrame) -> DataFrame:
     which would otherwise each recompute the scan and the shuffles below it,
     and so that a lost executor never forces a recomputation from the scan.
     Writes to the shared checkpoint folder; keeps the partitioning, so later
-    operators on the same keys need no new shuffle. Without a configured
-    folder the result is persisted instead.
+    operators on the same keys need no new shuffle. Fails if no such folder
+    is configured.
     """
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not checkpoint_dir(df):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+    return df.checkpoint(eager=True)

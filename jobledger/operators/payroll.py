@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.exprs import nz, r2
-from jobledger.operators.dims import sized
 from jobledger.policy import Policy
 
 
@@ -29,10 +28,10 @@ def shift_rate(shifts: DataFrame, intervals: DataFrame, policy: Policy = Policy(
     the weekend rate applies at weekends when it is known, else the weekday
     rate, else 0. Needs the roster attached (``in_roster``, rates).
     """
-    iv = sized(intervals.select(
+    iv = intervals.select(
         F.col("worker").alias("_iw"), F.col("effective_date").alias("rate_effective"),
         F.col("valid_to").alias("_ito"), F.col("weekday_rate").alias("_iwd"),
-        F.col("weekend_rate").alias("_iwe")), policy.broadcast_max_rows)
+        F.col("weekend_rate").alias("_iwe"))
     cond = ((shifts["worker"] == iv["_iw"]) & (iv["rate_effective"] <= shifts["start_date"])
             & (iv["_ito"].isNull() | (shifts["start_date"] < iv["_ito"])))
     s = shifts.join(iv, cond, "left").withColumn("is_weekend", is_weekend("start_date"))

@@ -120,8 +120,6 @@ def shift_totals(visits: DataFrame) -> DataFrame:
         visits = with_shift_key(visits)
     has = set(visits.columns)
     aggs = [
-        F.any_value("worker").alias("worker"),
-        F.any_value("work_date").alias("work_date"),
         F.count(F.lit(1)).alias("visits"),
         F.sum("seconds").alias("seconds"),
         F.min("job_travel").alias("shift_start"),
@@ -131,7 +129,8 @@ def shift_totals(visits: DataFrame) -> DataFrame:
     ]
     for c in ("material_cost", "material_sell", "labour"):
         if c in has:
-            aggs.append(F.sum(c).alias(c))
+            # Whole pence: their sum doesn't depend on the order of rows.
+            aggs.append((F.sum(F.round(F.col(c) * 100).cast("long")) / 100.0).alias(c))
     if "home_time" in has:
         aggs.append(F.max("home_time").alias("shift_end"))
     attrs = [c for c in ("in_roster", "weekday_rate", "weekend_rate", "promoted_on", "cost_assistant",
@@ -141,6 +140,8 @@ def shift_totals(visits: DataFrame) -> DataFrame:
     aggs += [F.any_value(c).alias(c) for c in attrs]
     s = visits.groupBy(*SHIFT_JOIN_KEY).agg(*aggs)
     s = s.withColumns({
+        "worker": F.when(~F.col("sk_worker_null"), F.col("sk_worker")),
+        "work_date": F.when(~F.col("sk_date_null"), F.col("sk_date")),
         "hours": F.col("seconds") / F.lit(3600.0),
         "start_date": F.to_date("shift_start"),
     })

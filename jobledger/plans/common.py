@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobledger.operators.dims import ensure_unique_keys
 from jobledger.plans import jobs
 from jobledger.policy import Policy
 from jobledger.sources.tables import Tables
@@ -40,8 +41,22 @@ def base_shifts(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> D
     return jobs.base_shifts(allocated(spark, folder, policy), policy)
 
 
+def timed_shifts(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Shifts with durations, pay month, pay hours and overhead. Job values are
+    not split, so the amounts on them are the export's."""
+    return jobs.base_shifts(staffed(spark, folder, policy), policy)
+
+
+def paid_shifts(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Timed shifts with their rates and wages."""
+    t = tables(spark, folder)
+    ensure_unique_keys(t.roster, t.rate_changes)
+    return jobs.paid_shifts(staffed(spark, folder, policy), t.rate_changes, policy)
+
+
 def costed_shifts(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> DataFrame:
     t = tables(spark, folder)
+    ensure_unique_keys(t.roster, t.rate_changes)
     return jobs.costed_shifts(allocated(spark, folder, policy), t.roster, t.rate_changes, policy)
 
 

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 from jobledger.functions.exprs import blank_to_null, norm, strip
 from jobledger.functions.parsing import parse_money, parse_timestamps
 from jobledger.operators.cleaning import TIME_COLUMNS, export_lines, require_columns, with_row_id
-from jobledger.operators.dims import sized
 from jobledger.plans import common
 from jobledger.policy import Policy
 from jobledger.sources.exports import export_kind, is_jobs_export, is_parts_export, route_exports as _route
 
-# Upper bound on the inbox listing broadcast to per-file aggregates.
-MAX_LISTING_ROWS = 1_000_000
-
-
 def route_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Every inbox file classified as a jobs export, a parts export or neither."""
     return _route(common.tables(spark, folder).export_files)
@@ -105,8 +100,8 @@ def file_stamps(files: DataFrame) -> DataFrame:
 def late_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per jobs export, visits dated no later than the series' previous export."""
     t = common.tables(spark, folder)
-    stamps = sized(file_stamps(t.export_files).select(
-        F.col("file_name").alias("source_file"), "stamp_date", "prev_stamp"), MAX_LISTING_ROWS)
+    stamps = file_stamps(t.export_files).select(
+        F.col("file_name").alias("source_file"), "stamp_date", "prev_stamp")
     v = common.clean(spark, folder).filter(is_jobs_export("source_file"))
     v = v.join(stamps, "source_file", "left")
     late = F.coalesce(F.to_date("job_travel") <= F.col("prev_stamp"), F.lit(False))
@@ -147,7 +142,7 @@ MERGED_COLUMNS = ("source_file", "line_no", "time_on_site", "time_off_site", "ho
 def versioned_visits(visits: DataFrame, files: DataFrame) -> DataFrame:
     """Clean visits with their file's ``modified_at`` and the natural key
     (trimmed job number, worker, travel); rows with a null key part are left out."""
-    mod = sized(files.select(F.col("file_name").alias("source_file"), "modified_at"), MAX_LISTING_ROWS)
+    mod = files.select(F.col("file_name").alias("source_file"), "modified_at")
     v = visits.withColumn("job_number", strip("job_number")).join(mod, "source_file", "left")
     return v.filter(F.col("job_number").isNotNull() & F.col("worker").isNotNull()
                     & F.col("job_travel").isNotNull())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from jobledger.operators.allocation import allocate_job_value, job_families, visit_shares, with_chunk_salt
 from jobledger.operators.cleaning import (
     clean_visits,
+    drop_cancelled,
     export_lines,
     parse_visit_fields,
     require_columns,
@@ -73,14 +74,16 @@ def sequenced(raw_visits: DataFrame, policy: Policy = Policy()) -> DataFrame:
     spread over every task whatever the layout of the input files.
     """
     require_columns(raw_visits)
-    lines = by_worker(export_lines(raw_visits))
+    lines = by_worker(drop_cancelled(export_lines(raw_visits)))
     cleaned = visit_hours(clean_visits(type_visit_fields(lines), policy.as_of))
     return worker_sequence(cleaned, policy, partitioned=True).drop("worker_salt")
 
 
 def staffed(raw_visits: DataFrame, roster: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Sequenced visits with roster attributes, assistant status and role."""
-    v = attach_roster(sequenced(raw_visits, policy), roster, policy.broadcast_max_rows)
+    """Sequenced visits with roster attributes, assistant status and role.
+    Fails on duplicate roster keys before any visit is read."""
+    ensure_unique_keys(roster)
+    v = attach_roster(sequenced(raw_visits, policy), roster)
     return assign_shift_type(assign_role(assistant_status(v)))
 
 
@@ -105,15 +108,19 @@ def base_shifts(visits: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return shift_overhead(shift_pay_hours(s, policy), policy)
 
 
+def paid_shifts(visits: DataFrame, rate_changes: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Base shifts with their pay rate and wages, which need no job values:
+    ``visits`` may come from ``staffed``."""
+    return shift_wages(shift_rate(base_shifts(visits, policy), rate_intervals(rate_changes), policy), policy)
+
+
 def costed_shifts(visits: DataFrame, roster: DataFrame, rate_changes: DataFrame,
                   policy: Policy = Policy()) -> DataFrame:
     """One row per shift with durations, pay month, rate, pay hours, wages,
     overhead, profit, margins and bonus. ``visits`` come from ``allocated``.
     Fails on duplicate roster or rate keys."""
     ensure_unique_keys(roster, rate_changes)
-    s = shift_rate(base_shifts(visits, policy), rate_intervals(rate_changes), policy)
-    s = shift_wages(s, policy)
-    return shift_bonus(shift_margins(shift_profit(s)), policy)
+    return shift_bonus(shift_margins(shift_profit(paid_shifts(visits, rate_changes, policy))), policy)
 
 
 SHIFT_MEASURES = (
@@ -137,6 +144,7 @@ def jobs_visits(raw_visits: DataFrame, roster: DataFrame, rate_changes: DataFram
                 policy: Policy = Policy()) -> DataFrame:
     """Every surviving visit, fully costed (or labelled only, when the export
     lacks the costing columns)."""
+    ensure_unique_keys(roster, rate_changes)
     v = allocated(raw_visits, roster, policy)
     if not can_cost_shifts(v):
         return v

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.functions.calendar import week_end
-from jobledger.functions.exprs import nz
+from jobledger.functions.exprs import nz, strip
 from jobledger.operators.dims import rate_intervals as _rate_intervals
-from jobledger.operators.dims import roster_problems
+from jobledger.operators.dims import ensure_unique_keys, roster_problems
 from jobledger.operators.ranking import top_k
 from jobledger.operators.shifts import SHIFT_KEY, mark_shift_summary as _mark_summary
 from jobledger.operators.shifts import shift_totals as _shift_totals
-from jobledger.plans import common
+from jobledger.plans import common, jobs
 
 
 def shift_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,13 +24,13 @@ def shift_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def shift_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Shift lengths used by the pay rules."""
-    return common.base_shifts(spark, folder).select(
+    return common.timed_shifts(spark, folder).select(
         *SHIFT_KEY, "total", "pre_home", "home_travel", "shift_hours", "first_to_last_hours")
 
 
 def shift_pay_month(spark: SparkSession, folder: str) -> DataFrame:
     """Pay month of each shift by its start date."""
-    return common.base_shifts(spark, folder).select(*SHIFT_KEY, "start_date", "pay_month")
+    return common.timed_shifts(spark, folder).select(*SHIFT_KEY, "start_date", "pay_month")
 
 
 def mark_shift_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,37 +58,37 @@ def roster_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def shift_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly rate each shift is paid at, and where it came from."""
-    return common.costed_shifts(spark, folder).select(
+    return common.paid_shifts(spark, folder).select(
         *SHIFT_KEY, "start_date", "is_weekend", F.col("rate_source").alias("source"), "rate")
 
 
 def shift_pay_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Pay scheme and its basic, overtime and drive hours per shift."""
-    return common.base_shifts(spark, folder).select(
+    return common.timed_shifts(spark, folder).select(
         *SHIFT_KEY, "scheme", "basic_hours", "overtime_hours", "drive_hours", "factor")
 
 
 def subcontractor_pay(spark: SparkSession, folder: str) -> DataFrame:
     """Tariff pay of subcontractor shifts."""
     from jobledger.operators.payroll import subcontractor_pay as tariff
-    s = common.base_shifts(spark, folder).filter("subcontractor")
+    s = common.timed_shifts(spark, folder).filter("subcontractor")
     return s.select(*SHIFT_KEY, "seconds", tariff(nz("seconds", 0)).alias("pay"))
 
 
 def shift_wages(spark: SparkSession, folder: str) -> DataFrame:
     """Basic and overtime wage, total pay and employer cost per shift."""
-    return common.costed_shifts(spark, folder).select(
+    return common.paid_shifts(spark, folder).select(
         *SHIFT_KEY, "basic_wage", "overtime_wage", "total_pay", "employer_cost")
 
 
 def overhead_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Overhead per on-site hour of each shift."""
-    return common.base_shifts(spark, folder).select(*SHIFT_KEY, "per_hour")
+    return common.timed_shifts(spark, folder).select(*SHIFT_KEY, "per_hour")
 
 
 def shift_overhead(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed overhead charged to each shift."""
-    return common.base_shifts(spark, folder).select(*SHIFT_KEY, "overhead")
+    return common.timed_shifts(spark, folder).select(*SHIFT_KEY, "overhead")
 
 
 def shift_profit(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def shift_bonus(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday shifts with on-site work but no home time, so no pay."""
-    s = common.base_shifts(spark, folder)
+    s = common.timed_shifts(spark, folder)
     return (s.filter((F.col("scheme") == "weekday") & (F.col("hours") > 0) & F.col("shift_end").isNull())
             .select(*SHIFT_KEY, "visits", "hours", "shift_start", "last_off"))
 
@@ -124,7 +124,7 @@ def worker_month_shifts(spark: SparkSession, folder: str) -> DataFrame:
 
 def worker_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Share of paid shift time spent on site, per worker per pay month."""
-    s = common.base_shifts(spark, folder).filter(F.col("worker").isNotNull() & F.col("pay_month").isNotNull())
+    s = common.timed_shifts(spark, folder).filter(F.col("worker").isNotNull() & F.col("pay_month").isNotNull())
     out = s.groupBy("worker", "pay_month").agg(F.count(F.lit(1)).alias("shifts"),
                                                F.sum("hours").alias("on_site_hours"),
                                                F.sum("total").alias("shift_hours"))
@@ -134,7 +134,7 @@ def worker_utilisation(spark: SparkSession, folder: str) -> DataFrame:
 
 def travel_time_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes to the first job and home, averaged over shifts."""
-    s = common.base_shifts(spark, folder).filter(F.col("worker").isNotNull() & F.col("pay_month").isNotNull())
+    s = common.timed_shifts(spark, folder).filter(F.col("worker").isNotNull() & F.col("pay_month").isNotNull())
     to_first = F.timestamp_diff("SECOND", F.col("shift_start"), F.col("first_on")) / 60.0
     to_home = F.timestamp_diff("SECOND", F.col("last_off"), F.col("shift_end")) / 60.0
     s = s.withColumns({"_f": F.when(to_first >= 0, to_first), "_h": F.when(to_home >= 0, to_home)})
@@ -154,7 +154,7 @@ def monthly_payroll(spark: SparkSession, folder: str) -> DataFrame:
 
 def overtime_by_pay_week(spark: SparkSession, folder: str) -> DataFrame:
     """Overtime, weekend and drive hours per worker per Tuesday-to-Monday week."""
-    s = common.base_shifts(spark, folder).filter(F.col("worker").isNotNull() & F.col("start_date").isNotNull())
+    s = common.timed_shifts(spark, folder).filter(F.col("worker").isNotNull() & F.col("start_date").isNotNull())
     sc = F.col("scheme")
     return s.groupBy("worker", week_end("start_date").alias("week_end")).agg(
         F.count(F.lit(1)).alias("shifts"),
@@ -166,7 +166,7 @@ def overtime_by_pay_week(spark: SparkSession, folder: str) -> DataFrame:
 def rate_change_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Shifts paid at each pay rise and their wage cost."""
     iv = _rate_intervals(common.tables(spark, folder).rate_changes)
-    s = (common.costed_shifts(spark, folder).filter(F.col("rate_source") == "change")
+    s = (common.paid_shifts(spark, folder).filter(F.col("rate_source") == "change")
          .groupBy(F.col("worker"), F.col("rate_effective").alias("effective_date"))
          .agg(F.count(F.lit(1)).alias("shifts"), F.sum("total_pay").alias("total_pay"),
               F.sum("employer_cost").alias("employer_cost")))
@@ -186,7 +186,7 @@ def payroll_by_role_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def night_work_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Night versus day shifts, workers, hours and pay per pay month."""
-    s = common.costed_shifts(spark, folder).filter(F.col("pay_month").isNotNull())
+    s = common.paid_shifts(spark, folder).filter(F.col("pay_month").isNotNull())
     s = s.withColumn("shift_type", F.when(F.col("night"), "Night").otherwise("Day"))
     return s.groupBy("pay_month", "shift_type").agg(
         F.count(F.lit(1)).alias("shifts"), F.count_distinct("worker").alias("workers"),
@@ -213,7 +213,7 @@ def top_engineers_by_profit(spark: SparkSession, folder: str, k: int = 10) -> Da
 def approx_shift_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of shift length and on-site
     hours per pay month (Greenwald-Khanna sketches, 0.1% rank error)."""
-    s = common.base_shifts(spark, folder).filter(F.col("pay_month").isNotNull())
+    s = common.timed_shifts(spark, folder).filter(F.col("pay_month").isNotNull())
     acc = 1000
     return s.groupBy("pay_month").agg(
         F.count(F.lit(1)).alias("shifts"),
@@ -229,9 +229,29 @@ LEDGER_COLUMNS = (
 )
 
 
-def shift_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_rows(raw_visits: DataFrame, roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
     """One row per shift with hours, pay, cost, profit and bonus."""
-    return common.costed_shifts(spark, folder).select(*LEDGER_COLUMNS)
+    ensure_unique_keys(roster, rate_changes)
+    return jobs.costed_shifts(jobs.allocated(raw_visits, roster), roster, rate_changes).select(*LEDGER_COLUMNS)
+
+
+def worker_rate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rate interval of each worker, the roster's rate before the first
+    change included, with the shifts, on-site hours and paid hours in it."""
+    t = common.tables(spark, folder)
+    changes = _rate_intervals(t.rate_changes).withColumnRenamed("effective_date", "valid_from")
+    first = changes.groupBy("worker").agg(F.min("valid_from").alias("valid_to"))
+    base = (t.roster.select(strip("worker").alias("worker"), "weekday_rate", "weekend_rate").join(first, "worker", "left")
+            .withColumn("valid_from", F.lit(None).cast("date")))
+    intervals = base.unionByName(changes)
+    used = common.paid_shifts(spark, folder).filter("rate_source <> 'none'").groupBy(
+        F.col("worker").alias("_w"), F.col("rate_effective").alias("_from")).agg(
+        F.count(F.lit(1)).alias("shifts"), F.sum("hours").alias("hours"),
+        F.sum(F.when(F.col("scheme") == "subcontractor", 0.0).otherwise(
+            nz("basic_hours") + nz("overtime_hours") + nz("drive_hours"))).alias("paid_hours"))
+    out = intervals.join(used, (F.col("worker") == F.col("_w")) & F.col("valid_from").eqNullSafe(F.col("_from")), "left")
+    return out.select("worker", "valid_from", "valid_to", "weekday_rate", "weekend_rate", nz("shifts", 0).alias("shifts"),
+                      nz("hours").alias("hours"), nz("paid_hours").alias("paid_hours"))
 
 
 def row_cost_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,9 +41,6 @@ class Policy:
     # m <= 0 -> -20; m < 25 -> 0; m < 35 -> 20; m < 50 -> 50; else 100.
     bonus_edges: tuple[float, ...] = (0.0, 25.0, 35.0, 50.0)
     bonus_amounts: tuple[int, ...] = (-20, 0, 20, 50, 100)
-    # Dimension tables with at most this many rows are broadcast to the
-    # visit scan; larger ones are joined by a shuffle on the worker key.
-    broadcast_max_rows: int = 200_000
     # Parts lines expand to unit rows in blocks of this many units, so one
     # bulk line never becomes a single task's unbounded output.
     unit_block: int = 1024

@@ -7,9 +7,10 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from jobledger.operators.parts import parts_report
-from jobledger.plans import exports, parts, tables
+from jobledger.plans import exports, parts, shifts, tables
 from jobledger.sources import publish_report, read_csv_exports, report_path, write_report
 from jobledger.sources.tables import Tables
+from jobledger.sources.tables_out import read_shift_ledger, write_shift_ledger
 from jobledger.streaming.inbox import Inbox, process_inbox
 from jobledger.streaming.running import stream_parts_table
 
@@ -58,6 +59,23 @@ def test_shift_ledger_replaces_a_file_in_place(spark, scratch):
     assert first == again > 0
 
 
+def test_rerun_exports_replace_only_their_own_shifts(spark, scratch):
+    """As if the ledger had been written from the corrected lines at once."""
+    folder = data_dir("sf0.01")
+    t = Tables(spark, folder)
+    corrected = t.table("corrected_visits")
+    lines = t.job_visits.join(corrected.select("source_file").distinct(), "source_file", "left_anti").unionByName(corrected)
+    fresh = sorted(map(str, shifts.ledger_rows(lines, t.roster, t.rate_changes).collect()))
+    path = os.path.join(scratch, "rerun")
+    assert sorted(map(str, tables.shift_ledger_rerun(spark, folder, path).collect())) == fresh
+    tables.run_exports(spark, folder, corrected, path)
+    assert sorted(map(str, read_shift_ledger(spark, path).select(*shifts.LEDGER_COLUMNS).collect())) == fresh
+    # A file without any shift left has no rows, in no month.
+    write_shift_ledger(shifts.ledger_rows(corrected.limit(0), t.roster, t.rate_changes), corrected, path)
+    files = {r.source_file for r in corrected.select("source_file").distinct().collect()}
+    assert not files & {r.source_file for r in read_shift_ledger(spark, path).collect()}
+
+
 def test_merged_visits_are_idempotent(spark, scratch):
     folder = data_dir("sf0.001")
     path = os.path.join(scratch, "versions")
