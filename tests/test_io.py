@@ -114,6 +114,47 @@ def test_inbox_processes_each_export_once(spark, scratch):
     assert all(v is not None and v >= 0 for v in jobs_rows.values())
 
 
+def test_inbox_survives_stops_and_faults(spark, scratch, monkeypatch):
+    """A stop while retiring, a faulty file, and a retry without new arrivals."""
+    from jobledger.streaming import inbox as module
+
+    folder = data_dir("sf0.001")
+    t = Tables(spark, folder)
+    listing = os.path.join(scratch, "listing")
+    some = t.export_files.filter("lower(file_name) like '%required%.csv'").orderBy("file_name").limit(4)
+    some.coalesce(1).write.parquet(listing)
+    names = sorted(r.file_name for r in some.collect())
+    inbox = Inbox(listing, os.path.join(folder, "job_visits.parquet"), os.path.join(folder, "part_lines.parquet"),
+                  os.path.join(folder, "roster.parquet"), os.path.join(folder, "rate_changes.parquet"),
+                  (os.path.join(scratch, "out"),), os.path.join(scratch, "ledger"), os.path.join(scratch, "ckpt"))
+    real, bad = module._report, names[1]
+
+    def faulty(spark, inbox, kind, files):
+        if bad in files:
+            raise ValueError("made-up fault of one file")
+        return real(spark, inbox, kind, files)
+
+    def stop(name):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(module, "_report", faulty)
+    files = spark.read.parquet(listing)
+    try:
+        module.process_batch(spark, inbox, files, 0, stop)
+    except KeyboardInterrupt:
+        pass
+    led = {r.file_name: r for r in spark.read.parquet(inbox.ledger).collect()}
+    assert [led[n].published for n in names] == [n != bad for n in names] and not any(r.retired for r in led.values())
+    monkeypatch.setattr(module, "_report", real)
+    retired = []
+    rows = {r.file_name: r.output_rows for r in process_inbox(spark, inbox, retire=retired.append).collect()}
+    want = {r.source_file: r["count"] for r in parts_report(t.part_lines).groupBy("source_file").count().collect()}
+    assert rows == {n: want.get(n, 0) for n in names} and retired == [bad]
+    for r in some.collect():
+        path = report_path(inbox.dests[0], r.file_name, r.modified_at)
+        assert spark.read.csv(path, header=True, escape='"', multiLine=True).count() == want.get(r.file_name, 0)
+
+
 def test_streamed_visit_hours_equal_the_batch_result(spark, scratch):
     from jobledger.plans import jobs
     from jobledger.streaming.running import stream_visit_hours_table
