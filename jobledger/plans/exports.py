@@ -50,7 +50,8 @@ def export_validation(spark: SparkSession, folder: str, policy: Policy = Policy(
         F.count_if("_cancelled").alias("cancelled"),
         F.count_if("_future").alias("future"))
     # Repeats: rows equal in every column but the line number, as exported.
-    repeated = (raw.filter(is_jobs_export("source_file")).groupBy(*data_cols).count()
+    repeated = (raw.filter(is_jobs_export("source_file"))
+                .groupBy("source_file", record_hash(data_cols).alias("record")).count()
                 .groupBy("source_file").agg(F.sum(F.col("count") - 1).alias("repeated")))
     return counts.join(repeated, "source_file", "left").select(
         "source_file", "rows", "no_worker", "bad_travel", "bad_on_site", "bad_off_site", "bad_sell",
@@ -65,18 +66,18 @@ def record_hash(cols: list[str]) -> Column:
 def duplicate_visit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Visit records exported more than once, within or across files.
 
-    A plain aggregate on the record's columns: one group may hold very many
-    copies, and it is combined map-side before the shuffle.
+    Grouped by a hash of the record, so only hashes, files and lines are
+    shuffled; one group may hold very many copies, and it is combined map-side.
     """
     raw = common.tables(spark, folder).job_visits.filter(F.lower("source_file").endswith(".csv"))
     rec = [c for c in raw.columns if c not in ("source_file", "line_no")]
-    g = raw.groupBy(*rec).agg(
+    g = raw.select("source_file", "line_no", record_hash(rec).alias("record_hash")).groupBy("record_hash").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),
         F.min(F.struct("source_file", "line_no")).alias("_first"))
     return (g.filter(F.col("copies") >= 2)
             .select(F.col("_first.source_file").alias("first_file"), F.col("_first.line_no").alias("first_line"),
-                    "copies", "files", record_hash(rec).alias("record_hash")))
+                    "copies", "files", "record_hash"))
 
 
 STAMP = r"^(.*)(\d{8})(.*)$"

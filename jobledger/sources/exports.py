@@ -45,40 +45,38 @@ def snake_header(name: str) -> str:
     return s.lower()
 
 
-def read_csv_exports(spark: SparkSession, folder: str, headers: list[str] | None = None) -> DataFrame:
-    """Read every ``.csv`` file (any letter case) of ``folder`` as text.
+MAX_COLUMNS = 200
+"""Columns that an export may have; the known ones have under thirty."""
+
+
+def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every ``.csv`` file (any letter case) of ``folder`` as text, each
+    by its own header.
 
     Each row gets ``source_file`` (the file name) and ``line_no`` (1-based
-    data line within its file); header names become snake_case columns.
-    ``headers`` fixes the expected columns; files read together must share
-    a header (read differing headers separately and union them by name).
-    A folder without CSV files gives an empty frame of those columns.
-    Multi-line cells are allowed, so each file is read by one task, which
-    keeps the lines of a file in order.
+    data line within its file). Header names, in whatever order, become
+    snake_case columns; one that a file lacks is null there, and of a repeated
+    one the first counts. A folder without CSV files gives an empty frame.
+    Cells may hold line breaks, so each file is read by one task.
     """
-    opts = dict(header=True, escape='"', multiLine=True, pathGlobFilter="*.[cC][sS][vV]")
-    if headers is None:
-        try:
-            first = spark.read.options(**opts).csv(folder)
-        except Exception as exc:  # an empty folder cannot infer a schema
-            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return spark.createDataFrame(
-                [], T.StructType([T.StructField("source_file", T.StringType()),
-                                  T.StructField("line_no", T.LongType())]))
-        headers = first.columns
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
-    raw = spark.read.options(**opts).schema(schema).csv(folder)
-    cols = [F.col(f"`{h}`").alias(snake_header(h)) for h in headers]
-    rows = raw.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("source_file"),
-        F.monotonically_increasing_id().alias("_row"),
-        *cols,
-    )
-    # Within one file the ids are consecutive, so the line number is the
-    # distance from the file's smallest id.
-    first_row = rows.groupBy("source_file").agg(F.min("_row").alias("_first"))
-    return (rows.join(first_row, "source_file")
-            .withColumn("line_no", F.col("_row") - F.col("_first") + 1)
-            .drop("_row", "_first")
-            .select("source_file", "line_no", *[snake_header(h) for h in headers]))
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
+    options = dict(header=False, escape='"', multiLine=True, pathGlobFilter="*.[cC][sS][vV]")
+    raw = spark.read.options(**options).schema(schema).csv(folder)
+    rows = raw.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("_path"),
+                      F.monotonically_increasing_id().alias("_row"), F.array(*schema.names).alias("_cells"))
+    # Row ids rise by one within a file, so its smallest is the header's.
+    headers = rows.groupBy("_path").agg(F.min(F.struct("_row", "_cells")).alias("_top")).select(
+        "_path", F.col("_top._row").alias("_first"), F.col("_top._cells").alias("_header"))
+    names = [r[0] for r in headers.select(F.explode("_header").alias("name")).filter("name is not null").distinct()
+             .orderBy("name").collect()]
+    columns: dict[str, list[str]] = {}
+    for name in names:
+        if snake_header(name):
+            columns.setdefault(snake_header(name), []).append(name)
+    rows = rows.join(headers, "_path").filter("_row > _first")
+    cell = lambda name: F.get("_cells", F.nullif(F.array_position("_header", name), F.lit(0)).cast("int") - 1)
+    return rows.select(
+        F.url_decode(F.regexp_replace("_path", r"\+", "%2B")).alias("source_file"),
+        (F.col("_row") - F.col("_first")).alias("line_no"),
+        *(F.coalesce(*map(cell, spellings)).alias(c) for c, spellings in columns.items()
+          if c not in ("source_file", "line_no")))
