@@ -42,8 +42,7 @@ def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     counts = tagged.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # One row per (group, partition): at most groups + partitions rows.
-    offsets = F.broadcast(offsets.select(*g, "_pid", "_off", "_m0"))
+    offsets = offsets.select(*g, "_pid", "_off", "_m0")
     return (tagged.join(offsets, [*g, "_pid"])
             .withColumn(out, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long"))
             .drop("_pid", "_mid", "_off", "_m0"))
