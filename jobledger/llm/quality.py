@@ -14,8 +14,9 @@ from jobledger.operators.materialize import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("m_length", "m_word", "m_symbols", "m_repeats")
-FLOORS = (0.3, 0.25, 0.4, 0.4)
-"""Least standard deviation of each measure: text varies as much by nature."""
+FLOORS = (0.3, 0.25, 0.4, 0.7)
+"""Least standard deviation of each measure: text varies as much by nature, and
+repetition below the outright limit is no fault alone."""
 
 WINDOW = 5
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -91,7 +92,7 @@ def _with_distance(rows: DataFrame, shape: DataFrame) -> DataFrame:
             .withColumn("distance", squared).drop("_l", "_s", "center", "inverse"))
 
 
-def judge_quality(docs: DataFrame, core: float = 0.75, steps: int = 3, cutoff: float = 30.0) -> DataFrame:
+def judge_quality(docs: DataFrame, core: float = 0.75, steps: int = 3, cutoff: float = 50.0) -> DataFrame:
     """Count what marks poor text, and reject outliers.
 
     Documents with fewer than 10 words, or with more than a fifth of their words
