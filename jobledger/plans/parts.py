@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,16 @@ from jobledger.functions.calendar import pay_month
 from jobledger.functions.exprs import nz, strip
 from jobledger.operators import parts as ops
 from jobledger.plans import common
+from jobledger.plans.tables import scratch_folder
+from jobledger.sources.sinks import deliver_reports
 
 
-def parts_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every parts export cleaned and expanded to one row per unit."""
-    return ops.parts_report(common.tables(spark, folder).part_lines)
+def parts_report(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Every parts export cleaned and expanded to one row per unit, each
+    export's report also written as CSV to ``dest`` (by default a new folder
+    under the shared checkpoint folder)."""
+    report = ops.parts_report(common.tables(spark, folder).part_lines)
+    return deliver_reports(report, dest or scratch_folder(spark, "parts_reports"), dt.datetime.now())
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

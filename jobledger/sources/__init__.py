@@ -5,6 +5,7 @@ from jobledger.sources.exports import (
     is_export,
     is_parts_export,
     read_csv_exports,
+    read_export_columns,
     route_exports,
 )
 from jobledger.sources.sinks import publish_report, report_path, write_report
@@ -16,6 +17,7 @@ __all__ = [
     "is_parts_export",
     "publish_report",
     "read_csv_exports",
+    "read_export_columns",
     "read_table",
     "report_path",
     "route_exports",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobledger.functions.exprs import ColumnOrName, _col
+from jobledger.functions.exprs import ColumnOrName, _col, strip
 
 
 def is_export(name: ColumnOrName) -> Column:
@@ -49,34 +49,70 @@ MAX_COLUMNS = 200
 """Columns that an export may have; the known ones have under thirty."""
 
 
+def _csv_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``.csv`` files (any letter case) of ``folder`` as text: one row per
+    file with its header cells, and the data rows (``source_file``, 1-based
+    ``line_no``) with header and cells. Cells may hold line breaks, so each
+    file is read by one task."""
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
+    options = dict(header=False, escape='"', multiLine=True, pathGlobFilter="*.[cC][sS][vV]")
+    raw = spark.read.options(**options).schema(schema).csv(folder)
+    path = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    rows = raw.select(F.url_decode(F.regexp_replace(path, r"\+", "%2B")).alias("source_file"),
+                      F.monotonically_increasing_id().alias("_row"), F.array(*schema.names).alias("_cells"))
+    # Row ids rise by one within a file, so its smallest is the header's.
+    headers = rows.groupBy("source_file").agg(F.min(F.struct("_row", "_cells")).alias("_top")).select(
+        "source_file", F.col("_top._row").alias("_first"), F.col("_top._cells").alias("_header"))
+    data = rows.join(headers, "source_file").filter("_row > _first")
+    return headers, data.select("source_file", (F.col("_row") - F.col("_first")).alias("line_no"), "_header", "_cells")
+
+
+def _cell(name: str) -> Column:
+    """The cell under header ``name``; of a repeated one the first counts."""
+    return F.get("_cells", F.nullif(F.array_position("_header", name), F.lit(0)).cast("int") - 1)
+
+
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every ``.csv`` file (any letter case) of ``folder`` as text, each
-    by its own header.
+    """Read every CSV file of ``folder`` as text, each by its own header.
 
     Each row gets ``source_file`` (the file name) and ``line_no`` (1-based
     data line within its file). Header names, in whatever order, become
     snake_case columns; one that a file lacks is null there, and of a repeated
     one the first counts. A folder without CSV files gives an empty frame.
-    Cells may hold line breaks, so each file is read by one task.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
-    options = dict(header=False, escape='"', multiLine=True, pathGlobFilter="*.[cC][sS][vV]")
-    raw = spark.read.options(**options).schema(schema).csv(folder)
-    rows = raw.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("_path"),
-                      F.monotonically_increasing_id().alias("_row"), F.array(*schema.names).alias("_cells"))
-    # Row ids rise by one within a file, so its smallest is the header's.
-    headers = rows.groupBy("_path").agg(F.min(F.struct("_row", "_cells")).alias("_top")).select(
-        "_path", F.col("_top._row").alias("_first"), F.col("_top._cells").alias("_header"))
+    headers, rows = _csv_files(spark, folder)
     names = [r[0] for r in headers.select(F.explode("_header").alias("name")).filter("name is not null").distinct()
              .orderBy("name").collect()]
     columns: dict[str, list[str]] = {}
     for name in names:
         if snake_header(name):
             columns.setdefault(snake_header(name), []).append(name)
-    rows = rows.join(headers, "_path").filter("_row > _first")
-    cell = lambda name: F.get("_cells", F.nullif(F.array_position("_header", name), F.lit(0)).cast("int") - 1)
-    return rows.select(
-        F.url_decode(F.regexp_replace("_path", r"\+", "%2B")).alias("source_file"),
-        (F.col("_row") - F.col("_first")).alias("line_no"),
-        *(F.coalesce(*map(cell, spellings)).alias(c) for c, spellings in columns.items()
-          if c not in ("source_file", "line_no")))
+    return rows.select("source_file", "line_no", *(
+        F.coalesce(*map(_cell, spellings)).alias(c) for c, spellings in columns.items()
+        if c not in ("source_file", "line_no")))
+
+
+LINE_NUMBER = "Line No"
+"""Header of the column that numbers an export's lines, if it has one."""
+
+
+def read_export_columns(spark: SparkSession, folder: str, columns: dict[str, str],
+                        trim: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Read the columns that a report knows from every CSV file of ``folder``.
+
+    ``columns`` maps headers, exact in case, to column names; ``trim`` ignores
+    white space around a file's headers. Returns the files (``source_file``,
+    ``missing_columns``) and their lines as text. A column that a file lacks is
+    null there and named in ``missing_columns``, which each line carries too;
+    unknown columns are left out. Lines are numbered by the export's own line
+    numbers, else by position.
+    """
+    headers, rows = _csv_files(spark, folder)
+    if trim:
+        headers, rows = (df.withColumn("_header", F.transform("_header", strip)) for df in (headers, rows))
+    known = F.array(*(F.struct(F.lit(h).alias("header"), F.lit(c).alias("name")) for h, c in columns.items()))
+    missing = F.filter(known, lambda k: ~F.array_contains(F.array_compact("_header"), k["header"]))["name"]
+    lines = rows.select(
+        "source_file", F.coalesce(_cell(LINE_NUMBER).try_cast("long"), "line_no").alias("line_no"),
+        *(_cell(h).alias(c) for h, c in columns.items()), missing.alias("missing_columns"))
+    return headers.select("source_file", missing.alias("missing_columns")), lines
