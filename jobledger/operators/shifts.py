@@ -10,6 +10,8 @@ id instead of piling into one partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,7 @@ def worker_sequence(visits: DataFrame, policy: Policy = Policy(), partitioned: b
     * ``work_date``: the travel date, minus one day when the travel hour is
       before the night cut-off and the previous visit left site less than the
       rest gap earlier (a negative gap counts); ``moved_back`` tells which.
+    * ``worker_visit``: the visit's number among those of its worker.
 
     ``partitioned`` says the rows already went through ``by_worker``.
     """
@@ -88,6 +91,7 @@ def worker_sequence(visits: DataFrame, policy: Policy = Policy(), partitioned: b
     moved = F.coalesce(moved, F.lit(False))
     return out.withColumns({
         "moved_back": moved,
+        "worker_visit": F.row_number().over(w),
         "work_date": F.when(moved, F.date_sub(F.to_date(travel), 1)).otherwise(F.to_date(travel)),
     }).drop("worker_salt")
 
@@ -185,3 +189,29 @@ def mark_shift_summary(visits: DataFrame) -> DataFrame:
     if "sk_worker" not in visits.columns:
         visits = with_shift_key(visits)
     return visits.withColumn("is_summary", F.row_number().over(summary_window()) == 1)
+
+
+def _place() -> dict[str, Column]:
+    """Keys, in report order, of the visits that are numbered together: those of
+    a named worker, or the unnamed ones of a date."""
+    unnamed = F.col("sk_worker_null")
+    return {"_undated": unnamed & F.col("sk_date_null"), "_date": F.when(unnamed, F.col("sk_date")).otherwise(F.lit(dt.date(1970, 1, 1)))}
+
+
+def visits_before(shifts: DataFrame, visits: DataFrame) -> DataFrame:
+    """Adds ``before`` to shifts: how many of ``visits`` the report shows earlier
+    in the file, being of an earlier worker or, among unnamed visits (which
+    come last), of an earlier date. Counts one row per worker of a file."""
+    keys = ["source_file", "sk_worker_null", "sk_worker", "_undated", "_date"]
+    counts = with_shift_key(visits).withColumns(_place()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_file").orderBy(*keys[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return shifts.withColumns(_place()).join(counts, keys).drop("_undated", "_date")
+
+
+def report_position() -> Column:
+    """A visit's number in its file by worker, travel time (nulls last for both)
+    and line, from ``visits_before`` its shift. An unnamed visit's shift is
+    its date, within which the summary window runs backwards."""
+    within = F.when(F.col("sk_worker_null"), F.col("shift_visits") - F.row_number().over(summary_window()) + 1)
+    return (F.col("shift_before") + F.coalesce(within, F.col("worker_visit"))).cast("long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobledger.operators.cleaning import UNUSED_COLUMNS
 from jobledger.operators.dims import ensure_unique_keys
 from jobledger.plans import jobs
 from jobledger.policy import Policy
@@ -12,6 +13,10 @@ from jobledger.sources.tables import Tables
 
 DEFAULT = Policy()
 
+REPORT_ONLY = ("quote_number", "customer_order_number", "job_category", "site_name", *UNUSED_COLUMNS)
+"""Export columns that only the jobs report shows; analyses of job values
+neither read nor checkpoint them."""
+
 
 def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
@@ -32,7 +37,7 @@ def staffed(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> DataF
 
 def allocated(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> DataFrame:
     t = tables(spark, folder)
-    return jobs.allocated(t.job_visits, t.roster, policy)
+    return jobs.allocated(t.job_visits.drop(*REPORT_ONLY, "customer_name"), t.roster, policy)
 
 
 def base_shifts(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -62,4 +67,4 @@ def costed_shifts(spark: SparkSession, folder: str, policy: Policy = DEFAULT) ->
 
 def costed_visits(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> DataFrame:
     t = tables(spark, folder)
-    return jobs.jobs_visits(t.job_visits, t.roster, t.rate_changes, policy)
+    return jobs.jobs_visits(t.job_visits.drop(*REPORT_ONLY), t.roster, t.rate_changes, policy)

@@ -40,14 +40,17 @@ from jobledger.operators.profit import (
     visit_profit,
 )
 from jobledger.operators.materialize import materialize
+from jobledger.operators.ranking import ordinal_within
 from jobledger.operators.recalls import attribute_recalls, recall_candidates
 from jobledger.operators.shifts import (
     SHIFT_JOIN_KEY,
     assistant_status,
     by_worker,
     mark_shift_summary,
+    report_position,
     shift_durations,
     shift_totals,
+    visits_before,
     with_shift_key,
     worker_sequence,
 )
@@ -135,17 +138,23 @@ SHIFT_MEASURES = (
 def costed_visits(visits: DataFrame, shifts: DataFrame) -> DataFrame:
     """Visits with their shift's measures as ``shift_<name>``, ``is_summary``,
     ``row_cost`` and visit profit."""
-    sm = shifts.select(*SHIFT_JOIN_KEY, *[F.col(m).alias(f"shift_{m}") for m in SHIFT_MEASURES])
+    measures = [m for m in (*SHIFT_MEASURES, "before") if m in shifts.columns]
+    sm = shifts.select(*SHIFT_JOIN_KEY, *[F.col(m).alias(f"shift_{m}") for m in measures])
     v = with_shift_key(visits).join(sm, list(SHIFT_JOIN_KEY), "left")
     return visit_profit(row_cost(mark_shift_summary(v)))
 
 
 def jobs_visits(raw_visits: DataFrame, roster: DataFrame, rate_changes: DataFrame,
-                policy: Policy = Policy()) -> DataFrame:
+                policy: Policy = Policy(), numbered: bool = False) -> DataFrame:
     """Every surviving visit, fully costed (or labelled only, when the export
-    lacks the costing columns)."""
+    lacks the costing columns). ``numbered`` adds ``position``, the visit's
+    number in its file in report order."""
     ensure_unique_keys(roster, rate_changes)
     v = allocated(raw_visits, roster, policy)
     if not can_cost_shifts(v):
-        return v
-    return costed_visits(v, costed_shifts(v, roster, rate_changes, policy))
+        order = [F.col("worker").asc_nulls_last(), F.col("job_travel").asc_nulls_last(), "line_no", "rid"]
+        return ordinal_within(v, ["source_file"], order) if numbered else v
+    shifts = costed_shifts(v, roster, rate_changes, policy)
+    if not numbered:
+        return costed_visits(v, shifts)
+    return costed_visits(v, visits_before(shifts, v)).withColumn("position", report_position())

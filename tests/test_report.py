@@ -81,3 +81,19 @@ def test_shift_money_does_not_depend_on_partitions(spark):
         seen.append(sorted(map(str, shifts.shift_profit(spark, folder).collect())))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert seen[0] == seen[1]
+
+
+def test_report_numbers_rows_in_sorted_order(spark):
+    """Also unnamed and undated visits, and an early shift before moved night work."""
+    names = ["Bo", None, "Ann", "", "Bo", None, "Ann", "Ann", "Bo", None]
+    travel = ["10/06/2025 08:00", "11/06/2025 08:00", "10/06/2025 06:30", "10/06/2025 09:00", None, None,
+              "10/06/2025 05:00", "09/06/2025 08:00", "10/06/2025 08:00", "11/06/2025 07:00"]
+    lines = [dict(engineer=n, job_travel=t, time_off_site=t) for n, t in zip(names, travel)]
+    raw = visits(spark, lines).unionByName(visits(spark, lines[:4], "JobsExport_U.csv"))
+    rows = jobs_report_frame(raw, roster(spark, [{"worker": "Ann"}]), no_rates(spark)).collect()
+    for file in {r.source_file for r in rows}:
+        own = sorted((r for r in rows if r.source_file == file), key=lambda r: r.position)
+        assert [r.position for r in own] == list(range(1, len(own) + 1))
+        order = [(not r["Engineer"], r["Engineer"] or "", r["Job Travel"] is None, r["Job Travel"] or dt.datetime.min, r.line_no)
+                 for r in own]
+        assert order == sorted(order)
