@@ -30,7 +30,7 @@ NEAR_CHARS = 160
 MAP_BITS = 24
 
 SPAN = "struct<kind: string, start: long, end: long>"
-NEAR = "struct<entity: long, term: long, context: long, start: long, end: long>"
+VALUE = "struct<entity: long, context: long>"
 
 
 def _luhn(digits: str) -> bool:
@@ -59,64 +59,97 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _nearby(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, int, str]]:
-    """(span number, start, end, word) of the words around each personal value."""
-    taken = sorted((s, e) for _, s, e in spans)
-    free = lambda m: not any(s < m.end() and m.start() < e for s, e in taken_here)
-    out = []
-    for n, (_, start, end) in enumerate(spans):
-        low, high = max(0, start - NEAR_CHARS), end + NEAR_CHARS
-        taken_here = [(s, e) for s, e in taken if s < high and low < e]
-        before = [m for m in _TERM.finditer(text, low, start) if free(m) and (m.start() > low or not low)]
-        after = [m for m in _TERM.finditer(text, end, high) if free(m) and (m.end() < high or high >= len(text))]
-        out += [(n, m.start(), m.end(), m[0].casefold()) for m in before[-NEAR_WORDS:] + after[:NEAR_WORDS]]
-    return out
+def _terms(text: str, spans: list[tuple[str, int, int]]) -> list[re.Match]:
+    """The words of a text that have no part in a personal value."""
+    taken = np.zeros(len(text) + 1, bool)
+    for _, start, end in spans:
+        taken[start:end] = True
+    before = np.cumsum(taken)
+    return [m for m in _TERM.finditer(text) if not taken[m.start()] and before[m.end() - 1] == before[m.start()]]
+
+
+def _surroundings(text: str, start: int, end: int) -> str:
+    """The nearest words before and after a personal value."""
+    before = _TERM.findall(text[max(0, start - NEAR_CHARS):start])[-NEAR_WORDS:]
+    return " ".join([*before, "", *_TERM.findall(text[end:end + NEAR_CHARS])[:NEAR_WORDS]]).casefold()
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of each text, and its different values with their surroundings."""
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    nears = pa.list_(pa.struct([(c, pa.int64()) for c in ("entity", "term", "context", "start", "end")]))
+    pairs = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64())]))
     for batch, texts in pieces(batches):
-        spans, near, terms = [], [], []
+        spans, values = [], []
         for raw in texts:
             text = raw.decode(errors="replace")
-            own = personal_spans(text)
-            found = _nearby(text, own)
-            context = {}
-            for n, _, _, word in found:
-                context[n] = f"{context.get(n, '')} {word}"
-            entity = {n: _hash(text[own[n][1]:own[n][2]].casefold()) for n in context}
-            context = {n: _hash(c) for n, c in context.items()}
+            own, context = personal_spans(text), {}
+            for _, start, end in own:
+                context.setdefault(text[start:end].casefold(), []).append(_surroundings(text, start, end))
             spans.append([dict(zip(("kind", "start", "end"), s)) for s in own])
-            near.append([{"entity": entity[n], "context": context[n], "start": s, "end": e} for n, s, e, _ in found])
-            terms += [word.encode() for *_, word in found]
-        numbers = iter(words(terms, NOT_WORD).hashes().view(np.int64).tolist())
-        for item in (x for row in near for x in row):
-            item["term"] = next(numbers)
+            values.append([{"entity": _hash(v), "context": _hash("\n".join(c))} for v, c in context.items()])
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(spans, kinds),
-                                          pa.array(near, nears)], ["doc_id", "text_key", "spans", "near"])
+                                          pa.array(values, pairs)], ["doc_id", "text_key", "spans", "values"])
 
 
-def _term_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, documents) counted over all of ``docs``, for the given terms.
-
-    Tasks count words whose hash is marked in a bit map of fixed size, so the
-    number of terms has no bound; a word marked by chance joins with no term.
-    """
-    place = F.shiftrightunsigned("term", 64 - MAP_BITS)
-    marks = (terms.select(place.alias("place")).groupBy(F.expr("cast(place div 64 as int)").alias("at"))
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bit map of fixed size, packed, with the 64-bit hashes of the only
+    column of ``keys`` marked by their first bits. Their number has no bound;
+    what is marked by chance must be told apart later."""
+    place = F.shiftrightunsigned(keys.columns[0], 64 - MAP_BITS)
+    marks = (keys.select(place.alias("place")).groupBy(F.expr("cast(place div 64 as int)").alias("at"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toPandas())
     bitmap = np.zeros(1 << (MAP_BITS - 6), np.int64)
     bitmap[marks["at"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
-    marked = np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
+    return bitmap.view(np.uint8)
+
+
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
+                       F.col("text").cast("binary").alias("text"))
+
+
+def _places(docs: DataFrame, texts: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """(doc_id, text_key, places) of the documents whose text is in ``texts``;
+    ``places`` has the (term, start, end) of their words, or only of those in
+    ``terms``. Some other texts and words may be there by chance."""
+    context = docs.sparkSession.sparkContext
+    wanted, sought = context.broadcast(_marks(texts)), context.broadcast(None if terms is None else _marks(terms))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("text_key").to_numpy()
+            for part, own in pieces([batch.filter(pa.array(_marked(wanted.value, keys)))]):
+                found = []
+                for raw in own:
+                    text = raw.decode(errors="replace")
+                    found.append(_terms(text, personal_spans(text)))
+                hashes = words([m[0].casefold().encode() for ms in found for m in ms], NOT_WORD).hashes()
+                start, end = (np.array([at(m) for ms in found for m in ms], np.int64) for at in (re.Match.start, re.Match.end))
+                keep = np.ones(len(hashes), bool) if sought.value is None else _marked(sought.value, hashes)
+                cuts = np.r_[0, np.cumsum(keep)][np.cumsum([0, *map(len, found)])]
+                places = pa.StructArray.from_arrays(
+                    [pa.array(x[keep]) for x in (hashes.view(np.int64), start, end)], ["term", "start", "end"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), pa.ListArray.from_arrays(
+                    pa.array(cuts, pa.int32()), places)], ["doc_id", "text_key", "places"])
+
+    return _keyed(docs).mapInArrow(
+        run, "doc_id long, text_key long, places array<struct<term: long, start: long, end: long>>")
+
+
+def _term_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, documents) counted over all of ``docs``, for the given terms."""
+    shared = docs.sparkSession.sparkContext.broadcast(_marks(terms))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(shared.value).view(bool)
         for _, texts in pieces(batches):
             split = words([t.decode(errors="replace").casefold().encode() for t in texts], NOT_WORD)
             hashes = split.hashes()
-            own = known[hashes >> np.uint64(64 - MAP_BITS)]
+            own = _marked(shared.value, hashes)
             pairs = np.unique(np.stack([hashes[own], split.text[own].astype(np.uint64)]), axis=1)
             term, n = np.unique(pairs[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], ["term", "n"])
@@ -127,13 +160,14 @@ def _term_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95,
                        least_contexts: int = 3) -> DataFrame:
-    """Personal values in texts, and the words nearby that reveal them.
+    """Personal values in texts, and the words of these texts that reveal them.
 
-    A word reveals a value as far as meeting it tells which value stands near:
+    A word reveals a value as far as meeting it tells which value the text has:
     the pointwise mutual information of word and value, as a share of the
     value's own information, with probabilities counted over all documents.
     From ``generalise_at`` on, the word is to be replaced by a general one, from
-    ``remove_at`` on to be removed. A pair counts only if it was met in
+    ``remove_at`` on to be removed, wherever it stands in a text that has the
+    value. A pair counts only if it was met in texts that have the value in
     ``least_contexts`` different surroundings, so copies of one text prove
     nothing.
 
@@ -142,26 +176,31 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: f
     code points, the end exclusive. Null and empty texts have no spans; rows
     with a repeated doc_id are judged each by its own text.
     """
-    found = materialize(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
-                                    F.col("text").cast("binary").alias("text"))
-                        .mapInArrow(_scan, f"doc_id long, text_key long, spans array<{SPAN}>, near array<{NEAR}>"))
-    near = found.filter(F.size("near") > 0).select("doc_id", "text_key", F.explode("near").alias("n")).select(
-        "doc_id", "text_key", "n.*")
-    met = near.select("entity", "term", "context").distinct()
-    pairs = met.groupBy("entity", "term").agg(F.count("*").alias("together")).filter(
-        F.col("together") >= least_contexts)
-    values = met.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("value_count"))
-    pairs = materialize(pairs.join(values, "entity"))
+    found = materialize(_keyed(docs).mapInArrow(
+        _scan, f"doc_id long, text_key long, spans array<{SPAN}>, values array<{VALUE}>"))
+    held = (found.filter(F.size("values") > 0).select("text_key", F.explode("values").alias("v"))
+            .select("text_key", "v.*").distinct())
+    values = (held.groupBy("entity").agg(F.count("*").alias("value_count"), F.countDistinct("context").alias("contexts"))
+              .filter(F.col("contexts") >= least_contexts).drop("contexts"))
+    held = materialize(held.join(values, "entity"))
+    terms = (_places(docs, held.select("text_key")).select("text_key", F.array_distinct("places.term").alias("terms"))
+             .groupBy("text_key").agg(F.first("terms").alias("terms")))
+    pairs = materialize(held.join(terms, "text_key").select("entity", "value_count", "context", F.explode("terms").alias("term"))
+                        .groupBy("entity", "value_count", "term", "context").agg(F.count("*").alias("n"))
+                        .groupBy("entity", "value_count", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
+                        .filter(F.col("contexts") >= least_contexts))
     total = found.count()
     pairs = pairs.join(_term_documents(docs, pairs.select("term").distinct()), "term")
-    share = (F.log(F.col("together") * float(total) / (F.col("value_count") * F.col("documents")))
-             / F.log(float(total) / F.col("value_count")))
+    # A value that every text has is told by no word.
+    share = F.try_divide(F.log(F.col("together") * float(total) / (F.col("value_count") * F.col("documents"))),
+                         F.log(float(total) / F.col("value_count")))
     kind = F.when(share >= remove_at, "remove").when(share >= generalise_at, "generalise")
     revealing = pairs.select("entity", "term", kind.alias("kind")).filter("kind is not null")
-    # A word near two values is named once, by the stricter kind.
-    terms = (near.join(revealing, ["entity", "term"]).groupBy("doc_id", "text_key", "start", "end")
-             .agg(F.max("kind").alias("kind"))
-             .groupBy("doc_id", "text_key")
+    # A word that reveals two values is named once, by the stricter kind.
+    revealing = materialize(held.join(revealing, "entity").groupBy("text_key", "term").agg(F.max("kind").alias("kind")))
+    terms = (_places(docs, revealing.select("text_key"), revealing.select("term"))
+             .select("doc_id", "text_key", F.explode("places").alias("p")).select("doc_id", "text_key", "p.*").distinct()
+             .join(revealing, ["text_key", "term"]).groupBy("doc_id", "text_key")
              .agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("terms")))
     left, right = found.alias("f"), terms.alias("t")
     return left.join(right, F.col("f.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("f.text_key") == F.col("t.text_key")),

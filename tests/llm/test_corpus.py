@@ -141,6 +141,16 @@ def test_revealing_words_go(spark, odd, empty):
     assert find_personal_data(odd).count() == len(ODD)
 
 
+def test_revealing_words_go_far_from_the_value(spark):
+    """One made-up nickname is near a made-up address and again far from it, another only far from it."""
+    texts = [(i, f"Zorblax {prose(i, 60)} zorblax {prose(i + 50, 2)} jo@mail.example {prose(i + 90, 60)} quibnix") for i in range(5)]
+    texts += [(i, prose(i, 150)) for i in range(5, 60)]
+    clean = {r.doc_id: r.text for r in sanitise(documents(spark, texts)).collect()}
+    assert all("[email]" in clean[i] and "zorblax" not in clean[i].lower() and "quibnix" not in clean[i] for i in range(5))
+    assert all(clean[i] == texts[i][1] for i in range(5, 60))
+    assert find_personal_data(documents(spark, texts[:5])).count() == 5
+
+
 def test_suffix_array():
     draw = np.random.default_rng(1)
     for i in range(150):
