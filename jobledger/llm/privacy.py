@@ -141,21 +141,30 @@ def _places(docs: DataFrame, texts: DataFrame, terms: DataFrame | None = None) -
         run, "doc_id long, text_key long, places array<struct<term: long, start: long, end: long>>")
 
 
-def _term_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, documents) counted over all of ``docs``, for the given terms."""
-    shared = docs.sparkSession.sparkContext.broadcast(_marks(terms))
+def _term_texts(docs: DataFrame, terms: DataFrame, copied: DataFrame) -> DataFrame:
+    """(term, texts) for the given terms: how many different texts of ``docs``
+    have each. Texts in ``copied``, which several rows have, send their key
+    along to be counted once; all others are summed where they are read."""
+    context = docs.sparkSession.sparkContext
+    shared, several = context.broadcast(_marks(terms)), context.broadcast(_marks(copied))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in pieces(batches):
+        for batch, texts in pieces(batches):
+            keys = batch.column("text_key").to_numpy()
             split = words([t.decode(errors="replace").casefold().encode() for t in texts], NOT_WORD)
             hashes = split.hashes()
             own = _marked(shared.value, hashes)
-            pairs = np.unique(np.stack([hashes[own], split.text[own].astype(np.uint64)]), axis=1)
-            term, n = np.unique(pairs[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], ["term", "n"])
+            term, text = np.unique(np.stack([hashes[own], split.text[own].astype(np.uint64)]), axis=1)
+            again = _marked(several.value, keys)[text.astype(np.int64)]
+            once, n = np.unique(term[~again], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.nulls(len(once), pa.int64()), pa.array(n)],
+                                             ["term", "text_key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(term[again].view(np.int64)), pa.array(keys[text[again].astype(np.int64)]),
+                                              pa.array(np.ones(again.sum(), np.int64))], ["term", "text_key", "n"])
 
-    return (docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "term long, n long")
-            .groupBy("term").agg(F.sum("n").alias("documents")))
+    return (_keyed(docs).mapInArrow(count, "term long, text_key long, n long").groupBy("term", "text_key")
+            .agg(F.when(F.col("text_key").isNull(), F.sum("n")).otherwise(1).alias("n"))
+            .groupBy("term").agg(F.sum("n").alias("texts")))
 
 
 def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95,
@@ -164,12 +173,12 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: f
 
     A word reveals a value as far as meeting it tells which value the text has:
     the pointwise mutual information of word and value, as a share of the
-    value's own information, with probabilities counted over all documents.
+    value's own information, with probabilities counted over all different
+    texts, so that copies change nothing.
     From ``generalise_at`` on, the word is to be replaced by a general one, from
     ``remove_at`` on to be removed, wherever it stands in a text that has the
     value. A pair counts only if it was met in texts that have the value in
-    ``least_contexts`` different surroundings, so copies of one text prove
-    nothing.
+    ``least_contexts`` different surroundings, so near copies prove nothing.
 
     Returns (doc_id, text_key, spans) per row of ``docs``; ``spans`` is an array
     of (kind, start, end), ordered by kind as in ``KINDS`` and then by start, in
@@ -189,10 +198,11 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: f
                         .groupBy("entity", "value_count", "term", "context").agg(F.count("*").alias("n"))
                         .groupBy("entity", "value_count", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
                         .filter(F.col("contexts") >= least_contexts))
-    total = found.count()
-    pairs = pairs.join(_term_documents(docs, pairs.select("term").distinct()), "term")
+    copies = materialize(found.groupBy("text_key").count())
+    total = copies.count()
+    pairs = pairs.join(_term_texts(docs, pairs.select("term"), copies.filter("count > 1").select("text_key")), "term")
     # A value that every text has is told by no word.
-    share = F.try_divide(F.log(F.col("together") * float(total) / (F.col("value_count") * F.col("documents"))),
+    share = F.try_divide(F.log(F.col("together") * float(total) / (F.col("value_count") * F.col("texts"))),
                          F.log(float(total) / F.col("value_count")))
     kind = F.when(share >= remove_at, "remove").when(share >= generalise_at, "generalise")
     revealing = pairs.select("entity", "term", kind.alias("kind")).filter("kind is not null")

@@ -151,6 +151,15 @@ def test_revealing_words_go_far_from_the_value(spark):
     assert find_personal_data(documents(spark, texts[:5])).count() == 5
 
 
+def test_revealing_words_in_many_copies(spark):
+    """A made-up nickname only beside one made-up address, where one of the texts has many copies."""
+    texts = [(i, f"{prose(i, 12)} zorblax {prose(i + 50, 2)} jo@mail.example {prose(i + 90, 12)}") for i in range(5)]
+    texts += [(i, prose(i, 40)) for i in range(5, 60)] + [(i, texts[0][1]) for i in range(60, 100)]
+    found = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts)).collect()}
+    marked = [{(s.kind, texts[i][1][s.start:s.end]) for s in found[i]} for i in (*range(5), *range(60, 100))]
+    assert all(m == {("email", "jo@mail.example"), ("remove", "zorblax")} for m in marked)
+
+
 def test_suffix_array():
     draw = np.random.default_rng(1)
     for i in range(150):
