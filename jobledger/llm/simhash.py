@@ -42,14 +42,15 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, fingerprint as a long) of each row of ``docs``."""
+    """(doc_id, text_key, fingerprint as a long) of each row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in pieces(batches):
             prints = np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(prints)],
+                                             ["doc_id", "text_key", "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(run, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
+    return texts.mapInArrow(run, "doc_id long, text_key long, fingerprint long")
 
 
 def near_pairs(leaves: np.ndarray, distance: int, depth: int, cross: np.ndarray | None = None
@@ -163,6 +164,18 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     return leaves.repartition("turn", "node", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """(doc_id, text_key, fingerprint, label, component_id) of each row of
+    ``docs``; each group has a label, also if none of its rows has a doc_id."""
+    prints = materialize(fingerprints(docs, shingle))
+    single = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    labels = components(link_fingerprints(single.select("fingerprint"), distance))
+    groups = materialize(single.join(labels, single.fingerprint == labels.node, "left")
+                         .select("fingerprint", "least", F.coalesce("label", "fingerprint").alias("label")))
+    least = groups.groupBy("label").agg(F.min("least").alias("component_id"))
+    return prints.join(groups.join(least, "label").select("fingerprint", "label", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by at most
     ``distance`` differing bits, directly or through others.
@@ -174,20 +187,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     without a doc_id is grouped, but gives no group its id. Fingerprints are
     compared once each, however many documents share them.
     """
-    prints = materialize(fingerprints(docs, shingle))
-    single = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    labels = components(link_fingerprints(single.select("fingerprint"), distance))
-    groups = materialize(single.join(labels, single.fingerprint == labels.node, "left")
-                         .select("fingerprint", "least", F.coalesce("label", "fingerprint").alias("label")))
-    least = groups.groupBy("label").agg(F.min("least").alias("component_id"))
-    ids = groups.join(least, "label").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select(
+    return _grouped(docs, shingle, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the
-    smallest doc_id. Rows that repeat this doc_id, or have none, stay."""
-    kept = (near_duplicates(docs, shingle, distance).filter("doc_id = component_id")
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, docs["doc_id"] == F.col("_kept"), "left_semi").unionAll(docs.filter("doc_id is null"))
+    """``docs`` with one row of each near-duplicate group: the one with the
+    smallest doc_id, or any text's if no row has one. Among rows that share it,
+    hashes of the text and then of the whole row decide."""
+    kept = materialize(
+        _grouped(docs, shingle, distance).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("label", "component_id", "text_key").count()
+        .groupBy("label", "component_id").agg(F.min(F.struct("text_key", "count")).alias("t"))
+        .select(F.col("component_id").alias("_id"), F.col("t.text_key").alias("_key"), F.col("t.count").alias("_rows")))
+    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    repeated = kept.filter("_rows > 1")
+    if repeated.isEmpty():
+        return docs.join(kept, same, "left_semi")
+    columns = [docs[c] for c in docs.columns]
+    one = (docs.join(repeated, same).groupBy("_id", "_key")
+           .agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias("_row")).select("_row.*"))
+    return docs.join(kept.filter("_rows = 1"), same, "left_semi").unionAll(one)

@@ -100,10 +100,18 @@ def test_near_duplicates_of_odd_rows(odd, empty):
     assert group[1] == group[2] == group[3] == 1 and group[5] == 4 and group[8] == 8
     kept = keep_one_of_each(odd)
     assert kept.columns == odd.columns
-    assert sorted(r.doc_id for r in kept.filter("doc_id is not null").collect()) == [1, 4, 6, 7, 7, 8]
+    assert sorted(r.doc_id for r in kept.filter("doc_id is not null").collect()) == [1, 4, 6, 7, 8]
     assert near_duplicates(empty).count() == keep_one_of_each(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = [(1, prose(1, 80)), (1, prose(1, 80)), (2, prose(1, 80)), (None, prose(1, 80)), (None, prose(2, 80)),
+             (None, prose(2, 80)), (None, prose(3, 80)), (4, prose(4, 80)), (4, prose(5, 80))]
+    kept = keep_one_of_each(documents(spark, texts)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted(
+        [(1, texts[0][1]), (0, texts[4][1]), (0, texts[6][1]), (4, texts[7][1]), (4, texts[8][1])])
+
+
 def test_leaks_with_changes(spark, odd, empty):
     item = prose(50, 40).split()
     changed = item[:9] + ["new"] + item[9:20] + item[21:]
