@@ -7,12 +7,17 @@ Two nearly equal passages walk apart at an edit and soon meet again, so most
 steps read the same words. Words read at a few random steps therefore make a
 hash key that near passages often share. Several walks, from several places of
 each passage, find nearly all of them; the exact edit distance decides.
+
+Short passages leave a walk no room. Their keys are all their words, and all
+but one, which finds every place that differs in at most one word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +34,9 @@ SAMPLES = 5
 START_WORDS = 6
 """A walk starts in each run of so many words, at the word of least hash."""
 
-MIN_WORDS = 8
+WALK_WORDS = 10
+"""Shorter items are searched by all their words."""
+
 BLOCK_BYTES = 8 << 20
 
 _RNG = np.random.default_rng(11)
@@ -52,6 +59,26 @@ def _walks(hashes: np.ndarray, start: np.ndarray) -> Iterator[tuple[int, np.ndar
             at += ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
 
 
+def _run_keys(hashes: np.ndarray, width: int, without: int = -1) -> np.ndarray:
+    """A key of each run of ``width`` words, leaving out one of them."""
+    n = max(0, len(hashes) - width + 1)
+    out = np.full(n, 7, np.uint64)
+    for i in range(width):
+        if i != without:
+            out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + n]
+    return mix(out)
+
+
+def _short_keys(hashes: np.ndarray, width: int, changed: bool) -> Iterator[np.ndarray]:
+    """Keys by which the runs of words meet an item of ``width`` words: equal
+    ones, and if ``changed``, with a word replaced, dropped or inserted."""
+    yield _run_keys(hashes, width)
+    if changed:
+        yield _run_keys(hashes, width - 1)
+        yield from (_run_keys(hashes, width, i) for i in range(1, width - 1))
+        yield from (_run_keys(hashes, width + 1, i) for i in range(1, width))
+
+
 def word_edits(item: np.ndarray, region: np.ndarray) -> int:
     """The fewest words to insert, drop or replace to turn ``item`` into some
     part of ``region``."""
@@ -68,7 +95,8 @@ def word_edits(item: np.ndarray, region: np.ndarray) -> int:
 class PassageIndex:
     """Keys of a bounded block of benchmark items.
 
-    ``share`` is the part of an item's words that may be changed.
+    ``share`` is the part of an item's words that may be changed, ``short`` has
+    the sizes of the items that are searched by all their words.
     """
 
     ids: list
@@ -76,6 +104,7 @@ class PassageIndex:
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
+    short: list[int]
     share: float
 
     @classmethod
@@ -84,16 +113,22 @@ class PassageIndex:
         hashes, first = split.hashes(), split.first_word()
         items = [hashes[a:b] for a, b in zip(first, first[1:])]
         found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+        short = set()
         for i, own in enumerate(items):
-            if len(own) < MIN_WORDS:
-                continue
-            start = minimizers(mix(own), START_WORDS)
-            walks = [(n, keys[last < len(own)], start[last < len(own)]) for n, keys, last in _walks(own, start)]
-            longer = any(len(k) for n, k, _ in walks if n > STEPS[0])
-            found += [(k, np.full(len(k), i), s) for n, k, s in walks if n > STEPS[0] or not longer]
+            walks = []
+            if len(own) >= WALK_WORDS:
+                start = minimizers(mix(own), START_WORDS)
+                walks = [(n, keys[last < len(own)], start[last < len(own)]) for n, keys, last in _walks(own, start)]
+                longer = any(len(k) for n, k, _ in walks if n > STEPS[0])
+                found += [(k, np.full(len(k), i), s) for n, k, s in walks if n > STEPS[0] or not longer]
+            if len(own) and not any(len(k) for _, k, _ in walks):
+                short.add(len(own))
+                without = range(-1, len(own) if int(share * len(own)) else 0)
+                keys = np.unique(np.concatenate([_run_keys(own, len(own), w) for w in without]))
+                found.append((keys, np.full(len(keys), i), np.zeros(len(keys), np.int64)))
         keys, item, offset = map(np.concatenate, zip(*found))
         order = np.argsort(keys, kind="stable")
-        return cls(ids, items, keys[order], item[order], offset[order], share)
+        return cls(ids, items, keys[order], item[order], offset[order], sorted(short), share)
 
     def matches(self, texts: list[bytes]) -> list[tuple[int, int, int, int]]:
         """(text, item, edits, about the word at which it starts) of each item
@@ -106,7 +141,9 @@ class PassageIndex:
         known = np.zeros(1 << 20, bool)
         known[self.keys >> np.uint64(44)] = True
         hits = []
-        for _, keys, _ in _walks(hashes, start):
+        every = np.arange(len(hashes))
+        runs = ((every, keys) for n in self.short for keys in _short_keys(hashes, n, int(self.share * n) > 0))
+        for start, keys in chain(((start, keys) for _, keys, _ in _walks(hashes, start)), runs):
             maybe = np.flatnonzero(known[keys >> np.uint64(44)])
             low, high = (np.searchsorted(self.keys, keys[maybe], side) for side in ("left", "right"))
             of = np.repeat(np.arange(len(maybe)), high - low)
@@ -115,6 +152,8 @@ class PassageIndex:
             hits.append(np.stack([split.text[word], self.item[entry], word - self.offset[entry]]))
         best, tried = {}, None
         for text, item, at in np.unique(np.concatenate(hits, axis=1), axis=1).T.tolist():
+            if best.get((text, item), (1,))[0] == 0:
+                continue
             own = self.hashes[item]
             allowed = int(self.share * len(own))
             if tried and tried[:2] == (text, item) and at - tried[2] <= allowed // 2:
@@ -130,34 +169,41 @@ class PassageIndex:
         return [(*pair, *found) for pair, found in best.items()]
 
 
+_MARK = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u0f00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+"""Characters of scripts that put no spaces between words, each taken as a word."""
+
+
+def _lower(texts: list[bytes]) -> list[bytes]:
+    lower = (t.decode(errors="replace").lower() for t in texts)
+    return [(_UNSPACED.sub(r" \g<0> ", _MARK.sub(" ", t)) if _UNSPACED.search(t) else t).encode() for t in lower]
+
+
 def _blocks(benchmark: DataFrame, share: float) -> Iterator[PassageIndex]:
     """Index the benchmark in blocks of about ``BLOCK_BYTES`` of text."""
     ids, texts, size = [], [], 0
-    for item_id, text in benchmark.select("item_id", F.lower("text").cast("binary")).toLocalIterator():
+    for item_id, text in benchmark.select("item_id", F.col("text").cast("binary")).toLocalIterator():
         ids.append(item_id)
         texts.append(bytes(text or b""))
         size += len(texts[-1])
         if size > BLOCK_BYTES:
-            yield PassageIndex.of(ids, texts, share)
+            yield PassageIndex.of(ids, _lower(texts), share)
             ids, texts, size = [], [], 0
-    yield PassageIndex.of(ids, texts, share)
-
-
-def _lower(texts: list[bytes]) -> list[bytes]:
-    return [t.decode(errors="replace").lower().encode() for t in texts]
+    yield PassageIndex.of(ids, _lower(texts), share)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> DataFrame:
     """Benchmark items that occur in documents.
 
-    Texts are compared as lower-cased words without punctuation. An item is in
+    Texts are compared as lower-cased words without punctuation, those of
+    scripts without spaces as characters. An item is in
     a document if some part of it takes at most ``share`` of the item's words
     as edits. Returns (doc_id, item_id, edits, item_words, first_word), the last
     being about the word at which the item starts, once per
     row of ``docs`` and item found; documents without an item give no row. Null
-    and empty texts hold nothing, and items of fewer than ``MIN_WORDS`` words
-    prove nothing, so neither match. Repeated rows of either table are reported
-    each.
+    texts and those without a word match nothing; an item of one word is in
+    every text that has it. Repeated rows of either table are reported each.
 
     The benchmark is a set of queries put to every document: it goes to the
     tasks in blocks of bounded size, and each block is one scan of ``docs``, so

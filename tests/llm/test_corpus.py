@@ -112,6 +112,23 @@ def test_one_row_of_each_group_stays(spark):
         [(1, texts[0][1]), (0, texts[4][1]), (0, texts[6][1]), (4, texts[7][1]), (4, texts[8][1])])
 
 
+def test_short_and_unspaced_leaks(spark):
+    items = {f"n{n}": prose(700 + n, n) for n in range(2, 13)} | {"zh": "春眠不觉晓,处处闻啼鸟。夜来风雨声,花落知多少。", "?": "?!"}
+    table = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    around = lambda i, text: f"before{i} it, {text}; after{i} it"
+    texts = [around(i, text) for i, text in enumerate(items.values())]
+    changed = {n: items[f"n{n}"].split() for n in range(5, 10)}
+    texts += [around(n, " ".join([*w[:2], "new", *w[3:]])) for n, w in changed.items()]
+    texts += [around(n, " ".join([*w[:2], *w[3:]])) for n, w in changed.items()]
+    texts += [around(n, " ".join([*w[:2], "new", *w[2:]])) for n, w in changed.items()]
+    texts += ["他说春眠不觉晓,处处闻啼鸟。夜来风声,花落知多少。对吗"]
+    found = {(r.doc_id, r.item_id): r.edits for r in find_leaks(documents(spark, list(enumerate(texts))), table).collect()}
+    names = list(items)
+    want = {(i, names[i]): 0 for i in range(len(items) - 1)}
+    want |= {(len(items) + 5 * k + n - 5, f"n{n}"): 1 for k in range(3) for n in changed} | {(len(texts) - 1, "zh"): 1}
+    assert found == want
+
+
 def test_leaks_with_changes(spark, odd, empty):
     item = prose(50, 40).split()
     changed = item[:9] + ["new"] + item[9:20] + item[21:]
