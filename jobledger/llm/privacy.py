@@ -28,6 +28,7 @@ _DIGIT = re.compile("[0-9]")
 NEAR_WORDS = 8
 NEAR_CHARS = 160
 MAP_BITS = 24
+COUNTED_AT_ONCE = 1 << 20
 
 SPAN = "struct<kind: string, start: long, end: long>"
 VALUE = "struct<entity: long, context: long>"
@@ -143,28 +144,36 @@ def _places(docs: DataFrame, texts: DataFrame, terms: DataFrame | None = None) -
 
 def _term_texts(docs: DataFrame, terms: DataFrame, copied: DataFrame) -> DataFrame:
     """(term, texts) for the given terms: how many different texts of ``docs``
-    have each. Texts in ``copied``, which several rows have, send their key
-    along to be counted once; all others are summed where they are read."""
+    have each. Of the texts in ``copied``, which several rows have, one copy is
+    chosen first; the others are counted where they are read."""
     context = docs.sparkSession.sparkContext
     shared, several = context.broadcast(_marks(terms)), context.broadcast(_marks(copied))
 
+    def choose(batches: Iterator[pa.RecordBatch], copies: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_marked(several.value, batch.column("text_key").to_numpy()) == copies))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in pieces(batches):
-            keys = batch.column("text_key").to_numpy()
+        term, n = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for _, texts in pieces(batches):
             split = words([t.decode(errors="replace").casefold().encode() for t in texts], NOT_WORD)
             hashes = split.hashes()
             own = _marked(shared.value, hashes)
-            term, text = np.unique(np.stack([hashes[own], split.text[own].astype(np.uint64)]), axis=1)
-            again = _marked(several.value, keys)[text.astype(np.int64)]
-            once, n = np.unique(term[~again], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.nulls(len(once), pa.int64()), pa.array(n)],
-                                             ["term", "text_key", "n"])
-            yield pa.RecordBatch.from_arrays([pa.array(term[again].view(np.int64)), pa.array(keys[text[again].astype(np.int64)]),
-                                              pa.array(np.ones(again.sum(), np.int64))], ["term", "text_key", "n"])
-
-    return (_keyed(docs).mapInArrow(count, "term long, text_key long, n long").groupBy("term", "text_key")
-            .agg(F.when(F.col("text_key").isNull(), F.sum("n")).otherwise(1).alias("n"))
-            .groupBy("term").agg(F.sum("n").alias("texts")))
+            found = np.unique(np.stack([hashes[own], split.text[own].astype(np.uint64)]), axis=1)[0]
+            both = np.concatenate([term, found])
+            term, of = np.unique(both, return_inverse=True)
+            n = np.bincount(of, np.concatenate([n, np.ones(len(found), np.int64)]), len(term)).astype(np.int64)
+            if len(term) > COUNTED_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], ["term", "n"])
+                term, n = term[:0], n[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], ["term", "n"])
+
+    keyed = _keyed(docs).select("text_key", "text")
+    copies = (keyed.mapInArrow(lambda batches: choose(batches, True), keyed.schema)
+              .groupBy("text_key").agg(F.first("text").alias("text")))
+    counted = [copies.mapInArrow(count, "term long, n long"),
+               keyed.mapInArrow(lambda batches: count(choose(batches, False)), "term long, n long")]
+    return counted[0].unionAll(counted[1]).groupBy("term").agg(F.sum("n").alias("texts"))
 
 
 def find_personal_data(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95,
