@@ -68,18 +68,16 @@ def roster_problems(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
 def ensure_unique_keys(roster: DataFrame, rate_changes: DataFrame | None = None) -> None:
     """Fail before payroll when a roster key or a (worker, effective date)
     pair occurs twice; either would multiply the visits joined to it."""
-    r = roster.select(strip("worker").alias("worker"))
-    dups = r.groupBy("worker").count().filter("count > 1").limit(5).collect()
+    keys = roster.select(F.lit("roster").alias("dim"), strip("worker").alias("worker"), F.lit(None).cast("date").alias("day"))
+    if rate_changes is not None:
+        keys = keys.unionByName(rate_changes.select(F.lit("rates").alias("dim"), strip("worker").alias("worker"),
+                                                    F.col("effective_date").alias("day")))
+    dups = keys.groupBy("dim", "worker", "day").count().filter("count > 1").orderBy(F.desc("dim")).limit(5).collect()
+    if dups and dups[0].dim == "roster":
+        raise InvalidDimensionError("roster has duplicate workers: " + ", ".join(repr(x.worker) for x in dups if x.dim == "roster"))
     if dups:
         raise InvalidDimensionError(
-            "roster has duplicate workers: " + ", ".join(repr(x.worker) for x in dups))
-    if rate_changes is not None:
-        rc = rate_changes.select(strip("worker").alias("worker"), "effective_date")
-        dups = rc.groupBy("worker", "effective_date").count().filter("count > 1").limit(5).collect()
-        if dups:
-            raise InvalidDimensionError(
-                "rate history has duplicate changes: "
-                + ", ".join(f"{x.worker!r} on {x.effective_date}" for x in dups))
+            "rate history has duplicate changes: " + ", ".join(f"{x.worker!r} on {x.day}" for x in dups))
 
 
 def attach_roster(visits: DataFrame, roster: DataFrame) -> DataFrame:

@@ -56,13 +56,14 @@ def paid_shifts(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> D
     """Timed shifts with their rates and wages."""
     t = tables(spark, folder)
     ensure_unique_keys(t.roster, t.rate_changes)
-    return jobs.paid_shifts(staffed(spark, folder, policy), t.rate_changes, policy)
+    return jobs.paid_shifts(jobs.staffed(t.job_visits, t.roster, policy, checked=True), t.rate_changes, policy)
 
 
 def costed_shifts(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> DataFrame:
     t = tables(spark, folder)
     ensure_unique_keys(t.roster, t.rate_changes)
-    return jobs.costed_shifts(allocated(spark, folder, policy), t.roster, t.rate_changes, policy)
+    visits = jobs.allocated(t.job_visits, t.roster, policy, checked=True, leave_out=(*REPORT_ONLY, "customer_name"))
+    return jobs.costed_shifts(visits, t.roster, t.rate_changes, policy, checked=True)
 
 
 def costed_visits(spark: SparkSession, folder: str, policy: Policy = DEFAULT) -> DataFrame:

@@ -15,7 +15,9 @@ while each is still costed on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.operators.allocation import allocate_job_value, job_families, visit_shares, with_chunk_salt
@@ -82,23 +84,27 @@ def sequenced(raw_visits: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return worker_sequence(cleaned, policy, partitioned=True).drop("worker_salt")
 
 
-def staffed(raw_visits: DataFrame, roster: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def staffed(raw_visits: DataFrame, roster: DataFrame, policy: Policy = Policy(), checked: bool = False) -> DataFrame:
     """Sequenced visits with roster attributes, assistant status and role.
-    Fails on duplicate roster keys before any visit is read."""
-    ensure_unique_keys(roster)
+    Fails on duplicate roster keys before any visit is read, unless the roster
+    was ``checked`` already."""
+    if not checked:
+        ensure_unique_keys(roster)
     v = attach_roster(sequenced(raw_visits, policy), roster)
     return assign_shift_type(assign_role(assistant_status(v)))
 
 
-def allocated(raw_visits: DataFrame, roster: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def allocated(raw_visits: DataFrame, roster: DataFrame, policy: Policy = Policy(), checked: bool = False,
+              leave_out: Sequence[str] = ()) -> DataFrame:
     """Staffed visits with job families, shares, allocated amounts and
     recall attribution. Without the costing columns, amounts stay as
-    exported (shares are still computed)."""
-    v = staffed(raw_visits, roster, policy)
+    exported (shares are still computed). Columns to ``leave_out`` are read
+    for the row rules at most, and neither shuffled nor stored."""
+    v = staffed(raw_visits, roster, policy, checked)
     v = recall_candidates(visit_shares(with_chunk_salt(job_families(v))))
     # Read below by the recall carry-in, the shift roll-up and the costed
     # visits: computed once, lineage cut.
-    v = attribute_recalls(materialize(v))
+    v = attribute_recalls(materialize(v.drop(*leave_out)))
     if can_cost_shifts(v):
         v = allocate_job_value(v)
     return v
@@ -118,11 +124,12 @@ def paid_shifts(visits: DataFrame, rate_changes: DataFrame, policy: Policy = Pol
 
 
 def costed_shifts(visits: DataFrame, roster: DataFrame, rate_changes: DataFrame,
-                  policy: Policy = Policy()) -> DataFrame:
+                  policy: Policy = Policy(), checked: bool = False) -> DataFrame:
     """One row per shift with durations, pay month, rate, pay hours, wages,
     overhead, profit, margins and bonus. ``visits`` come from ``allocated``.
-    Fails on duplicate roster or rate keys."""
-    ensure_unique_keys(roster, rate_changes)
+    Fails on duplicate roster or rate keys, unless they were ``checked`` already."""
+    if not checked:
+        ensure_unique_keys(roster, rate_changes)
     return shift_bonus(shift_margins(shift_profit(paid_shifts(visits, rate_changes, policy))), policy)
 
 
@@ -144,17 +151,47 @@ def costed_visits(visits: DataFrame, shifts: DataFrame) -> DataFrame:
     return visit_profit(row_cost(mark_shift_summary(v)))
 
 
+SHOWN_ONLY = ("quote_number", "customer_order_number", "status", "job_category", "customer_name", "site_name", "engineer")
+"""Texts of the export that reports show as they are; costing never reads them."""
+
+
+def shown_texts(raw_visits: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Set texts aside that only the final report shows.
+
+    Returns the lines with ``text_key``, a hash of the line's number and these
+    texts, and the texts by (source_file, text_key), once for equal lines.
+    """
+    keyed = raw_visits.withColumn("text_key", F.xxhash64("line_no", *columns))
+    copies = Window.partitionBy("source_file", "text_key").orderBy("text_key")
+    texts = export_lines(keyed.select("source_file", "text_key", *columns)).withColumn("copy", F.row_number().over(copies))
+    return keyed, texts.filter("copy = 1").drop("copy")
+
+
+def jobs_report_visits(raw_visits: DataFrame, roster: DataFrame, rate_changes: DataFrame,
+                       policy: Policy = Policy(), numbered: bool = False, shown: Sequence[str] = ()) -> DataFrame:
+    """``jobs_visits`` with all texts of a report, ``shown`` naming further ones.
+
+    Texts make up most of a line, so they don't travel through the windows, the
+    checkpoint and the shift join: costing works on keys, times and amounts, and
+    the texts are joined back once at the end.
+    """
+    late = [c for c in (*SHOWN_ONLY, *shown) if c in raw_visits.columns]
+    lines, texts = shown_texts(raw_visits, late)
+    v = jobs_visits(lines, roster, rate_changes, policy, numbered, leave_out=late)
+    return v.join(texts, ["source_file", "text_key"], "left").drop("text_key")
+
+
 def jobs_visits(raw_visits: DataFrame, roster: DataFrame, rate_changes: DataFrame,
-                policy: Policy = Policy(), numbered: bool = False) -> DataFrame:
+                policy: Policy = Policy(), numbered: bool = False, leave_out: Sequence[str] = ()) -> DataFrame:
     """Every surviving visit, fully costed (or labelled only, when the export
     lacks the costing columns). ``numbered`` adds ``position``, the visit's
     number in its file in report order."""
     ensure_unique_keys(roster, rate_changes)
-    v = allocated(raw_visits, roster, policy)
+    v = allocated(raw_visits, roster, policy, checked=True, leave_out=leave_out)
     if not can_cost_shifts(v):
         order = [F.col("worker").asc_nulls_last(), F.col("job_travel").asc_nulls_last(), "line_no", "rid"]
         return ordinal_within(v, ["source_file"], order) if numbered else v
-    shifts = costed_shifts(v, roster, rate_changes, policy)
+    shifts = costed_shifts(v, roster, rate_changes, policy, checked=True)
     if not numbered:
         return costed_visits(v, shifts)
     return costed_visits(v, visits_before(shifts, v)).withColumn("position", report_position())

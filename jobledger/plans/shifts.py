@@ -232,7 +232,7 @@ LEDGER_COLUMNS = (
 def ledger_rows(raw_visits: DataFrame, roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
     """One row per shift with hours, pay, cost, profit and bonus."""
     ensure_unique_keys(roster, rate_changes)
-    return jobs.costed_shifts(jobs.allocated(raw_visits, roster), roster, rate_changes).select(*LEDGER_COLUMNS)
+    return jobs.costed_shifts(jobs.allocated(raw_visits, roster, checked=True), roster, rate_changes, checked=True).select(*LEDGER_COLUMNS)
 
 
 def worker_rate_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,13 @@ CSV exports from a folder into the same shape as the export tables."""
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jobledger.functions.exprs import ColumnOrName, _col, strip
+from jobledger.sources.csv_records import csv_records, widest, with_cells
 
 
 def is_export(name: ColumnOrName) -> Column:
@@ -45,26 +46,13 @@ def snake_header(name: str) -> str:
     return s.lower()
 
 
-MAX_COLUMNS = 200
-"""Columns that an export may have; the known ones have under thirty."""
-
-
-def _csv_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The ``.csv`` files (any letter case) of ``folder`` as text: one row per
-    file with its header cells, and the data rows (``source_file``, 1-based
-    ``line_no``) with header and cells. Cells may hold line breaks, so each
-    file is read by one task."""
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
-    options = dict(header=False, escape='"', multiLine=True, pathGlobFilter="*.[cC][sS][vV]")
-    raw = spark.read.options(**options).schema(schema).csv(folder)
-    path = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    rows = raw.select(F.url_decode(F.regexp_replace(path, r"\+", "%2B")).alias("source_file"),
-                      F.monotonically_increasing_id().alias("_row"), F.array(*schema.names).alias("_cells"))
-    # Row ids rise by one within a file, so its smallest is the header's.
-    headers = rows.groupBy("source_file").agg(F.min(F.struct("_row", "_cells")).alias("_top")).select(
-        "source_file", F.col("_top._row").alias("_first"), F.col("_top._cells").alias("_header"))
-    data = rows.join(headers, "source_file").filter("_row > _first")
-    return headers, data.select("source_file", (F.col("_row") - F.col("_first")).alias("line_no"), "_header", "_cells")
+def _csv_files(spark: SparkSession, *paths: str) -> tuple[DataFrame, DataFrame]:
+    """CSV files as text: one row per file with its header cells, and the data
+    rows (``source_file``, 1-based ``line_no``) with header and cells."""
+    files, records = csv_records(spark, *paths)
+    width = widest(files)
+    headers = with_cells(files, "header", width).withColumnRenamed("cells", "_header")
+    return headers, with_cells(records, "value", width).withColumnRenamed("cells", "_cells").join(headers, "source_file")
 
 
 def _cell(name: str) -> Column:
@@ -96,9 +84,10 @@ LINE_NUMBER = "Line No"
 """Header of the column that numbers an export's lines, if it has one."""
 
 
-def read_export_columns(spark: SparkSession, folder: str, columns: dict[str, str],
+def read_export_columns(spark: SparkSession, paths: str | Sequence[str], columns: dict[str, str],
                         trim: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Read the columns that a report knows from every CSV file of ``folder``.
+    """Read the columns that a report knows from CSV files: those of a folder, or
+    the files named in a list, and no others.
 
     ``columns`` maps headers, exact in case, to column names; ``trim`` ignores
     white space around a file's headers. Returns the files (``source_file``,
@@ -107,7 +96,7 @@ def read_export_columns(spark: SparkSession, folder: str, columns: dict[str, str
     unknown columns are left out. Lines are numbered by the export's own line
     numbers, else by position.
     """
-    headers, rows = _csv_files(spark, folder)
+    headers, rows = _csv_files(spark, *([paths] if isinstance(paths, str) else paths))
     if trim:
         headers, rows = (df.withColumn("_header", F.transform("_header", strip)) for df in (headers, rows))
     known = F.array(*(F.struct(F.lit(h).alias("header"), F.lit(c).alias("name")) for h, c in columns.items()))
