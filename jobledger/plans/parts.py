@@ -12,15 +12,18 @@ from jobledger.functions.exprs import nz, strip
 from jobledger.operators import parts as ops
 from jobledger.plans import common
 from jobledger.plans.tables import scratch_folder
+from jobledger.sources.exports import is_parts_export
 from jobledger.sources.sinks import deliver_reports
 
 
 def parts_report(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Every parts export cleaned and expanded to one row per unit, each
     export's report also written as CSV to ``dest`` (by default a new folder
-    under the shared checkpoint folder)."""
-    report = ops.parts_report(common.tables(spark, folder).part_lines)
-    return deliver_reports(report, dest or scratch_folder(spark, "parts_reports"), dt.datetime.now())
+    under the shared checkpoint folder). Exports without lines get a report too."""
+    t = common.tables(spark, folder)
+    files = t.export_files.filter(is_parts_export("file_name")).select(F.col("file_name").alias("source_file"))
+    return deliver_reports(ops.parts_report(t.part_lines), dest or scratch_folder(spark, "parts_reports"), dt.datetime.now(),
+                           files.unionByName(t.part_lines.select("source_file").filter(is_parts_export("source_file"))))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +35,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_blank_part_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Parts report rows that name a job."""
-    units = ops.expand_quantity(_lines(spark, folder))
-    return ops.drop_blank_part_jobs(units).select(
+    return ops.expand_quantity(ops.drop_blank_part_jobs(_lines(spark, folder))).select(
         "source_file", "line_no", "unit", "job_id", "part_number", "part_cost", "part_sell")
 
 

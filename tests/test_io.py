@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobledger.operators.parts import parts_report
 from jobledger.plans import exports, parts, shifts, tables
 from jobledger.sources import publish_report, read_csv_exports, report_path, write_report
+from jobledger.sources.stored_lines import store_lines, stored_lines
 from jobledger.sources.tables import Tables
 from jobledger.sources.tables_out import read_shift_ledger, write_shift_ledger
 from jobledger.streaming.inbox import Inbox, process_inbox
@@ -109,12 +110,32 @@ def test_stream_restart_counts_each_line_once(spark, scratch):
     assert streamed == batch
 
 
+def _stored(spark, folder, scratch):
+    """The export lines stored by file."""
+    paths = [os.path.join(scratch, name) for name in ("job_visits", "part_lines")]
+    for path in paths:
+        store_lines(spark.read.parquet(os.path.join(folder, f"{os.path.basename(path)}.parquet")), path)
+    return paths
+
+
+def test_stored_lines_of_one_export_read_only_its_files(spark, scratch):
+    # Made-up names with characters that paths escape.
+    rows = [("a=1 (2).csv", 1, "x"), ("a=1 (2).csv", 2, None), ("b%#.csv", 1, "y"), ("20250101", 1, "z")]
+    store_lines(spark.createDataFrame(rows[:3], "source_file string, line_no long, text string"), scratch)
+    store_lines(spark.createDataFrame(rows[3:], "source_file string, line_no long, text string"), scratch)
+    own = stored_lines(spark, scratch, ["a=1 (2).csv", "none.csv"])
+    assert sorted(own.select("source_file", "line_no").collect()) == [rows[0][:2], rows[1][:2]] and len(own.inputFiles()) <= 2
+    assert sorted(stored_lines(spark, scratch, [r[0] for r in rows]).select("source_file", "line_no", "text").collect(), key=str) == sorted(rows, key=str)
+    assert stored_lines(spark, scratch, ["none.csv"]).columns == ["source_file", "line_no", "text"]
+
+
 def test_inbox_processes_each_export_once(spark, scratch):
     folder = data_dir("sf0.001")
     def p(name):
         return os.path.join(folder, f"{name}.parquet")
 
-    inbox = Inbox(p("export_files"), p("job_visits"), p("part_lines"), p("roster"), p("rate_changes"),
+    visits, parts = _stored(spark, folder, scratch)
+    inbox = Inbox(p("export_files"), visits, parts, p("roster"), p("rate_changes"),
                   (os.path.join(scratch, "a"), os.path.join(scratch, "b")),
                   os.path.join(scratch, "ledger"), os.path.join(scratch, "ckpt"))
     first = sorted(process_inbox(spark, inbox).collect())
@@ -137,7 +158,7 @@ def test_inbox_survives_stops_and_faults(spark, scratch, monkeypatch):
     some = t.export_files.filter("lower(file_name) like '%required%.csv'").orderBy("file_name").limit(4)
     some.coalesce(1).write.parquet(listing)
     names = sorted(r.file_name for r in some.collect())
-    inbox = Inbox(listing, os.path.join(folder, "job_visits.parquet"), os.path.join(folder, "part_lines.parquet"),
+    inbox = Inbox(listing, *_stored(spark, folder, scratch),
                   os.path.join(folder, "roster.parquet"), os.path.join(folder, "rate_changes.parquet"),
                   (os.path.join(scratch, "out"),), os.path.join(scratch, "ledger"), os.path.join(scratch, "ckpt"))
     real, bad = module._report, names[1]
