@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobledger.llm.packed import own_prefix
 from jobledger.operators.materialize import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,7 +49,7 @@ def _pivot(table: pa.Table) -> pa.Table:
     The words that one of a pair gains, the other loses; the direction is drawn
     so that each document's expected copies stay the same.
     """
-    table = table.sort_by([("size", "descending"), ("doc_id", "ascending")])
+    table = table.sort_by([("size", "descending"), ("doc_id", "ascending"), ("text_key", "ascending")])
     size, part, draw = (table.column(c).to_pylist() for c in ("size", "part", "draw"))
     held = None
     for i, p in enumerate(part):
@@ -86,14 +87,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
     ``docs``. A null text has size 0, documents of size 0 are not taken, and
     rows with a repeated doc_id count each.
     """
-    sizes = materialize(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
+    return _mixed(docs, weights, most).drop("text_key")
+
+
+def _mixed(docs: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
+    """``mix_sources`` with ``text_key``, a hash of the text."""
+    sizes = materialize(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.xxhash64("text").alias("text_key"),
                                     F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     targets = materialize(source_targets(sizes, weights, most).withColumnRenamed("source", "of"))
     share = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     state = (sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("whole", F.floor(share)).withColumn("part", share - F.floor(share))
-             .withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 11) / float(1 << 53))
-             .withColumn("chunk", F.pmod(F.hash("doc_id"), F.ceil(F.col("documents") / CHUNK)))
+             .withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text_key"), 11) / float(1 << 53))
+             .withColumn("chunk", F.pmod(F.hash("doc_id", "text_key"), F.ceil(F.col("documents") / CHUNK)))
              .drop("documents"))
     chunks = targets.agg(F.ceil(F.max("documents") / CHUNK)).first()[0] or 1
     decided = None
@@ -103,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
         if chunks == 1:
             last = state.withColumn("part", F.round("part"))
             decided = last if decided is None else decided.unionAll(last)
-            return decided.select("doc_id", "source", "size", "source_size", "target",
+            return decided.select("doc_id", "text_key", "source", "size", "source_size", "target",
                                   (F.col("whole") + F.col("part")).cast("long").alias("copies"))
         done = state.filter(~open_)
         decided = done if decided is None else decided.unionAll(done)
@@ -113,9 +119,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as the mix takes it.
-    Rows with the same doc_id are taken alike."""
-    taken = (mix_sources(docs, weights, most).groupBy(F.col("doc_id").alias("_taken_id"))
-             .agg(F.max("copies").cast("int").alias("_copies")).filter("_copies > 0"))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_taken_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    Rows with the same doc_id, source and text share their copies evenly."""
+    own = own_prefix(docs)
+    key = [F.col(c).alias(f"{own}{c}") for c in ("doc_id", "source", "text_key")]
+    taken = (_mixed(docs, weights, most).groupBy(*key).agg(F.avg("copies").alias(f"{own}copies")).filter(f"{own}copies > 0"))
+    same = (docs["doc_id"].cast("long").eqNullSafe(F.col(f"{own}doc_id")) & docs["source"].cast("string").eqNullSafe(F.col(f"{own}source"))
+            & (F.xxhash64(docs["text"]) == F.col(f"{own}text_key")))
+    # Equal rows can only be told apart by where they lie.
+    draw = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 11) / float(1 << 53)
+    each = F.floor(F.col(f"{own}copies") + F.col(f"{own}draw")).cast("int")
+    return (docs.withColumn(f"{own}draw", draw).join(taken, same)
+            .withColumn(f"{own}copy", F.explode(F.array_repeat(F.lit(True), each)))
             .select(*(docs[c] for c in docs.columns)))

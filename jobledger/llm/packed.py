@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 PIECE_BYTES = 2 << 20
@@ -33,15 +34,21 @@ def pieces(batches: Iterator[pa.RecordBatch], limit: int = PIECE_BYTES
     """Cut batches so that their texts (column ``text``; null is empty) take at
     most ``limit`` bytes, or are one text."""
     for batch in batches:
-        texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        start = size = 0
-        for i, t in enumerate(texts):
-            if size and size + len(t) > limit:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
-            size += len(t)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        texts = batch.column("text").cast(pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = before = 0
+        while start < len(texts):
+            end = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+            yield batch.slice(start, end - start), [t or b"" for t in texts.slice(start, end - start).to_pylist()]
+            start, before = end, int(ends[end - 1])
+
+
+def own_prefix(docs: DataFrame) -> str:
+    """A beginning that none of the columns of ``docs`` has, for names of one's own."""
+    prefix = "_"
+    while any(c.lower().startswith(prefix) for c in docs.columns):
+        prefix += "_"
+    return prefix
 
 
 def keep_texts(docs: DataFrame, judge: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
@@ -65,21 +72,22 @@ def byte_codes(seed: int) -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD) + np.uint64(seed))
 
 
-_powers = np.ones((2, 1), np.uint64)
+HASHED_AT_ONCE = 1 << 19
+"""Bytes of words hashed at once; one longer word is hashed on its own."""
 
 
 def powers(n: int) -> np.ndarray:
-    """Powers of an odd number and of its inverse modulo 2**64, ``n`` or more."""
-    global _powers
-    if _powers.shape[1] < n:
-        size = 1 << (n - 1).bit_length()
-        _powers = np.empty((2, size), np.uint64)
-        for row, base in zip(_powers, (_ODD, pow(_ODD, -1, 1 << 64))):
-            row[0], have = 1, 1
-            while have < size:
-                row[have:2 * have] = row[:have] * np.uint64(pow(base, have, 1 << 64))
-                have *= 2
-    return _powers
+    """The first ``n`` powers of an odd number, and those of its inverse modulo 2**64."""
+    table = np.ones((2, n), np.uint64)
+    for row, base in zip(table, (_ODD, pow(_ODD, -1, 1 << 64))):
+        have = 1
+        while have < n:
+            row[have:2 * have] = row[:min(have, n - have)] * np.uint64(pow(base, have, 1 << 64))
+            have *= 2
+    return table
+
+
+_few_powers = lru_cache(maxsize=1)(lambda: powers(HASHED_AT_ONCE + 1))
 
 
 @dataclass
@@ -94,10 +102,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        up, down = powers(len(self.data) + 1)
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(byte_codes(1)[self.data] * up[:len(self.data)], out=total[1:])
-        return mix((total[self.end] - total[self.start]) * down[self.start])
+        out, first = np.empty(len(self.start), np.uint64), 0
+        while first < len(out):
+            base = self.start[first]
+            last = max(first + 1, int(np.searchsorted(self.end, base + HASHED_AT_ONCE, "right")))
+            data = self.data[base:self.end[last - 1]]
+            start, end = self.start[first:last] - base, self.end[first:last] - base
+            up, down = _few_powers() if len(data) <= HASHED_AT_ONCE else powers(len(data) + 1)
+            total = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(byte_codes(1)[data] * up[:len(data)], out=total[1:])
+            out[first:last] = mix((total[end] - total[start]) * down[start])
+            first = last
+        return out
 
     def first_word(self) -> np.ndarray:
         """Index of each text's first word, and the number of words at the end."""

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.llm.packed import NOT_WORD, pieces, words
+from jobledger.llm.packed import NOT_WORD, own_prefix, pieces, words
 from jobledger.operators.materialize import materialize
 
 PATTERNS = {
@@ -22,6 +22,16 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "generalise", "remove")
 
+# The same spans in time that grows with the text alone: no start inside a run
+# of characters is tried that must fail as the run's own start did.
+_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_FAST = {
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
+    "card": re.compile(r"[0-9]++(?:[\x20-][0-9]++)*+"),
+    "phone": PATTERNS["phone"],
+}
+
 _TERM = re.compile("[" + "".join(re.escape(chr(b)) for b in range(128) if not NOT_WORD[b]) + "\x80-\U0010ffff]+")
 _DIGIT = re.compile("[0-9]")
 
@@ -44,29 +54,50 @@ def _valid(kind: str, value: str) -> bool:
         return True
     if kind == "ip":
         return all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in value.split(".")))
+    if len(value) - sum(map(value.count, " ().-+")) > 19:
+        return False
     digits = "".join(_DIGIT.findall(value))
     return 9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and _luhn(digits)
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses, each sought from its @ to both sides."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        local, domain = _LOCAL.match(text[free:at][::-1]), _DOMAIN.match(text, at + 1)
+        if local and domain:
+            yield at - local.end(), domain.end()
+        free = domain.end() if local and domain else at + 1
+        at = text.find("@", free)
+
+
 def personal_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the e-mail addresses, IP addresses, payment cards
     and phone numbers of a text, by kind and place, in code points."""
-    digit = _DIGIT.search(text)
-    kinds = [k for k in PATTERNS if (("@" in text) if k == "email" else digit and (k != "phone" or "+" in text))]
-    return [(k, m.start(), m.end()) for k in kinds for m in PATTERNS[k].finditer(text) if _valid(k, m[0])]
+    spans = [("email", *span) for span in _emails(text)]
+    if _DIGIT.search(text):
+        spans += [(k, *m.span()) for k, pattern in _FAST.items() if k != "phone" or "+" in text
+                  for m in pattern.finditer(text) if _valid(k, m[0])]
+    return spans
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _terms(text: str, spans: list[tuple[str, int, int]]) -> list[re.Match]:
-    """The words of a text that have no part in a personal value."""
-    taken = np.zeros(len(text) + 1, bool)
-    for _, start, end in spans:
-        taken[start:end] = True
-    before = np.cumsum(taken)
-    return [m for m in _TERM.finditer(text) if not taken[m.start()] and before[m.end() - 1] == before[m.start()]]
+def _terms(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end, in code points, of the words of a text that have no
+    part in a personal value. Letters are folded for the hash only."""
+    own = words([text.encode()], NOT_WORD)
+    hashes = words([text.casefold().encode()], NOT_WORD).hashes()
+    point = np.cumsum((own.data & 0xC0) != 0x80, dtype=np.int32)  # the separator before the text is the first
+    start, end = point[own.start] - 2, point[own.end] - 2
+    taken = np.zeros(len(text) + 1, np.int32)
+    for _, a, b in personal_spans(text):
+        taken[a + 1:b + 1] = 1
+    np.cumsum(taken, out=taken)
+    free = taken[start] == taken[end]
+    return hashes[free], start[free], end[free]
 
 
 def _surroundings(text: str, start: int, end: int) -> str:
@@ -127,14 +158,14 @@ def _places(docs: DataFrame, texts: DataFrame, terms: DataFrame | None = None) -
             for part, own in pieces([batch.filter(pa.array(_marked(wanted.value, keys)))]):
                 found = []
                 for raw in own:
-                    text = raw.decode(errors="replace")
-                    found.append(_terms(text, personal_spans(text)))
-                hashes = words([m[0].casefold().encode() for ms in found for m in ms], NOT_WORD).hashes()
-                start, end = (np.array([at(m) for ms in found for m in ms], np.int64) for at in (re.Match.start, re.Match.end))
-                keep = np.ones(len(hashes), bool) if sought.value is None else _marked(sought.value, hashes)
-                cuts = np.r_[0, np.cumsum(keep)][np.cumsum([0, *map(len, found)])]
+                    terms = _terms(raw.decode(errors="replace"))
+                    keep = slice(None) if sought.value is None else _marked(sought.value, terms[0])
+                    found.append([column[keep] for column in terms])
+                cuts = np.cumsum([0, *(len(h) for h, _, _ in found)])
+                hashes, start, end = (np.concatenate(c) for c in zip(*found))
                 places = pa.StructArray.from_arrays(
-                    [pa.array(x[keep]) for x in (hashes.view(np.int64), start, end)], ["term", "start", "end"])
+                    [pa.array(x) for x in (hashes.view(np.int64), start.astype(np.int64), end.astype(np.int64))],
+                    ["term", "start", "end"])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), pa.ListArray.from_arrays(
                     pa.array(cuts, pa.int32()), places)], ["doc_id", "text_key", "places"])
 
@@ -243,18 +274,19 @@ def _clean(text: str, spans: list[dict]) -> str:
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal values replaced by their kind, and revealing words
     generalised or removed. Rows and other columns stay as they are."""
+    own = own_prefix(docs)
     spans = (find_personal_data(docs).filter(F.size("spans") > 0)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.first("spans").alias("_spans")))
+             .groupBy(F.col("doc_id").alias(f"{own}id"), F.col("text_key").alias(f"{own}key")).agg(F.first("spans").alias(f"{own}spans")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in pieces(batches):
             at, last = batch.schema.get_field_index("text"), batch.num_columns - 1
             spans = batch.column(last).to_pylist()
             if any(spans):
-                text = [None if missing else _clean(raw.decode(errors="replace"), own or [])
-                        for raw, own, missing in zip(texts, spans, batch.column(at).is_null().to_pylist())]
+                text = [None if missing else _clean(raw.decode(errors="replace"), found or [])
+                        for raw, found, missing in zip(texts, spans, batch.column(at).is_null().to_pylist())]
                 batch = batch.set_column(at, batch.schema.field(at), pa.array(text, batch.schema.field(at).type))
             yield batch.select(range(last))
 
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
-    return joined.select(*(docs[c] for c in docs.columns), "_spans").mapInArrow(run, docs.schema)
+    joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col(f"{own}id")) & (F.xxhash64(docs["text"]) == F.col(f"{own}key")), "left")
+    return joined.select(*(docs[c] for c in docs.columns), f"{own}spans").mapInArrow(run, docs.schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from jobledger.llm.graph import components, roots
-from jobledger.llm.packed import pieces
+from jobledger.llm.packed import own_prefix, pieces
 from jobledger.operators.materialize import materialize
 
 BITS = 64
@@ -195,16 +195,17 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     """``docs`` with one row of each near-duplicate group: the one with the
     smallest doc_id, or any text's if no row has one. Among rows that share it,
     hashes of the text and then of the whole row decide."""
+    own = own_prefix(docs)
     kept = materialize(
         _grouped(docs, shingle, distance).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("label", "component_id", "text_key").count()
         .groupBy("label", "component_id").agg(F.min(F.struct("text_key", "count")).alias("t"))
-        .select(F.col("component_id").alias("_id"), F.col("t.text_key").alias("_key"), F.col("t.count").alias("_rows")))
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
-    repeated = kept.filter("_rows > 1")
+        .select(F.col("component_id").alias(f"{own}id"), F.col("t.text_key").alias(f"{own}key"), F.col("t.count").alias(f"{own}rows")))
+    same = docs["doc_id"].cast("long").eqNullSafe(F.col(f"{own}id")) & (F.xxhash64(docs["text"]) == F.col(f"{own}key"))
+    repeated = kept.filter(f"{own}rows > 1")
     if repeated.isEmpty():
         return docs.join(kept, same, "left_semi")
     columns = [docs[c] for c in docs.columns]
-    one = (docs.join(repeated, same).groupBy("_id", "_key")
-           .agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias("_row")).select("_row.*"))
-    return docs.join(kept.filter("_rows = 1"), same, "left_semi").unionAll(one)
+    one = (docs.join(repeated, same).groupBy(f"{own}id", f"{own}key")
+           .agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias(f"{own}row")).select(f"{own}row.*"))
+    return docs.join(kept.filter(f"{own}rows = 1"), same, "left_semi").unionAll(one)
