@@ -1,113 +1,171 @@
 """How much more a text resembles a target collection than the whole corpus.
 
-The cross-entropy difference of two character models: both count runs of
-four symbols over one alphabet, one in the target texts, one in all texts.
+The cross-entropy difference of two word models with one vocabulary: both count
+words and pairs of neighbouring words, one in the target texts, one in all
+texts. The counts grow with the corpus, so they are never gathered: texts are
+dealt into blocks, each block sends its different words and pairs to the shards
+that sum them, and gets the sums back in the same order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.llm.packed import pieces
-
-SYMBOLS = 48
-ORDER = 4
-PRIOR = 8.0
-"""Occurrences that the estimate from one symbol less counts for."""
-
-
-def _alphabet() -> np.ndarray:
-    """Bytes as symbols: letters, digits as one, common marks, and the bytes of
-    other scripts folded into the rest."""
-    code = np.full(256, 0, np.int64)
-    code[[0x20, *range(0x09, 0x0E)]] = 1
-    for i in range(26):
-        code[[ord("a") + i, ord("A") + i]] = 2 + i
-    code[ord("0"):ord("9") + 1] = 28
-    for i, mark in enumerate(".,!?-"):
-        code[ord(mark)] = 29 + i
-    code[0x80:0xC0] = 34 + np.arange(64) % 11
-    code[0xC0:] = 45 + np.arange(64) % 3
-    return code
-
-
-def symbol_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the run that ends at each byte of the texts, each text
-    beginning after a line feed, and the text's sizes."""
-    pad = b"\n" * (ORDER - 1)
-    code = _alphabet().astype(np.int32)[np.frombuffer(b"".join(pad + t for t in texts), np.uint8)]
-    runs = code.copy()
-    for back in range(1, ORDER):
-        runs[back:] += code[:-back] * SYMBOLS ** back
-    sizes = np.array([len(t) for t in texts], np.int64)
-    inside = np.ones(len(code), bool)
-    starts = np.cumsum(sizes + ORDER - 1) - sizes - (ORDER - 1)
-    for i in range(ORDER - 1):
-        inside[starts + i] = False
-    return runs[inside], sizes
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Bits that each run's last symbol costs after the others, with estimates
-    from shorter runs as a prior."""
-    counts = counts.reshape((SYMBOLS,) * ORDER).astype(np.float64)
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        own = counts.sum(axis=tuple(range(ORDER - order)))
-        chance = (own + PRIOR * chance) / (own.sum(-1, keepdims=True) + PRIOR)
-    return -np.log2(chance).ravel()
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((2, SYMBOLS ** ORDER), np.int64)
-    for batch, texts in pieces(batches):
-        runs, sizes = symbol_runs(texts)
-        total[0] += np.bincount(runs, minlength=total.shape[1])
-        wanted = np.repeat(batch.column("target").to_numpy(zero_copy_only=False), sizes)
-        total[1] += np.bincount(runs[wanted], minlength=total.shape[1])
-    run = np.flatnonzero(total[0])
-    for at in range(0, len(run), 100_000):
-        some = run[at:at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, total[:, some])], ["run", "n", "target"])
-
-
-def score_resemblance(docs: DataFrame, labels: DataFrame, wanted: Column, target_texts: int = 50_000) -> DataFrame:
-    """Score each document by how much it resembles the target documents.
+from jobledger.llm.packed import NOT_WORD, mix, words
+
+BLOCK_BYTES = 4 << 20
+"""Text in a block, on average; one longer text is in a block as a whole."""
 
-    The target are the documents with a row of ``labels`` for which ``wanted``
-    holds, at most ``target_texts`` of them, those with the least hash. The
-    background is every document. Counts are summed by Spark over the whole
-    corpus; only the table of all possible runs, of fixed size, is sent out.
+SHARD_BYTES = 4 << 20
+"""Text whose words and pairs are summed in one shard, on average."""
+
+OWN = 0.9
+"""Weight of a word's own frequency; the rest is the shorter estimate's."""
+
+PRIOR = 4.0
+"""Occurrences that the estimate without the word before counts for."""
+
+NEW = 2.0 ** -20
+"""Chance of a word that no other text has."""
+
+TOTAL, FIRST = 0, 2
+"""Stand for any word, and for the beginning of a text as the word before."""
+
+
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """48-bit hashes of each word and of its pair with the word before, and the
+    text of each. Words are even, pairs odd; ASCII letters count in any case."""
+    split = words([t.lower() for t in texts], NOT_WORD)
+    word = split.hashes()
+    before = np.r_[np.uint64(FIRST), word[:-1]]
+    before[np.flatnonzero(np.diff(split.text, prepend=-1))] = FIRST
+    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+    return word >> np.uint64(16) & ~np.uint64(1), pair >> np.uint64(16) | np.uint64(1), split.text
+
+
+def _distinct(word: np.ndarray, pair: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different grams of a block in order, with that of each word, pair and
+    beginning, and of one ``TOTAL`` per word; and the text of each of these."""
+    starts = text[np.flatnonzero(np.diff(text, prepend=-1))]
+    every = np.concatenate([word, pair, np.full(len(starts), FIRST, np.uint64)])
+    grams, of = np.unique(np.r_[np.uint64(TOTAL), every], return_inverse=True)
+    return grams, of[1:], np.concatenate([text, text, starts])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes of equal rank side by side, leaving out the ranks
+    that none needs; shuffles compress the rest well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    out = np.zeros((n, 8), np.uint8)
+    planes = np.frombuffer(data, np.uint8).reshape(-1, n)
+    out[:, :len(planes)] = planes.T
+    return out.view("<u8").ravel().astype(np.int64)
+
+
+def _texts(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
+    return ([t or b"" for t in table.column("text").to_pylist()], table.column("target").to_numpy())
+
+
+_COUNTS = "shard long, block long, size long, grams binary, n binary, target binary"
+_SUMS = "block long, shard long, size long, n binary, target binary"
+
+
+def _counter(shards: int):
+    def count(table: pa.Table) -> pa.Table:
+        """A block's different grams and how often they occur, by shard."""
+        texts, target = _texts(table)
+        word, pair, text = _grams(texts)
+        grams, of, source = _distinct(word, pair, text)
+        n, wanted = np.bincount(of, minlength=len(grams)), np.bincount(of, target[source], len(grams)).astype(np.int64)
+        n[0], wanted[0] = len(word), np.count_nonzero(target[text])
+        shard = (grams >> np.uint64(16)) * np.uint64(shards) >> np.uint64(32)
+        cuts, block, rows = np.r_[0, np.flatnonzero(np.diff(shard)) + 1, len(grams)], table.column("block")[0].as_py(), []
+        for a, b in zip(cuts, cuts[1:]):
+            rows.append((int(shard[a]), block, int(b - a), _pack(np.diff(grams[a:b], prepend=np.uint64(0))), _pack(n[a:b]), _pack(wanted[a:b])))
+        return pa.table(dict(zip(("shard", "block", "size", "grams", "n", "target"), zip(*rows))),
+                        pa.schema([(c, pa.int64()) for c in ("shard", "block", "size")] + [(c, pa.binary()) for c in ("grams", "n", "target")]))
+    return count
+
+
+def _sum(table: pa.Table) -> pa.Table:
+    """Sum a shard's grams over all blocks, and answer each block in its order."""
+    size = table.column("size").to_numpy()
+    cuts = np.r_[0, np.cumsum(size)]
+    column = lambda name: [_unpack(d.as_py(), n) for d, n in zip(table.column(name), size)]
+    _, of = np.unique(np.concatenate([np.cumsum(g) for g in column("grams")]), return_inverse=True)
+    out = table.select(["block", "shard", "size"])
+    for name in ("n", "target"):
+        total = np.bincount(of, np.concatenate(column(name)))[of]
+        out = out.append_column(name, pa.array([_pack(total[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()))
+    return out
+
+
+def _chances(n: np.ndarray, own: np.ndarray, words_: int, all_words: float, own_words: np.ndarray, text: np.ndarray,
+             history: np.ndarray, shorter: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of each word alone, and after the word before, in a collection
+    without the text itself. ``n`` and ``own`` count words, pairs and beginnings."""
+    rest = np.maximum(n - own, 0)
+    others = np.maximum(all_words - own_words, 0)[text]
+    alone = np.where(others > 0, OWN * rest[:words_] / np.maximum(others, 1) + (1 - OWN) * shorter, shorter)
+    return alone, (rest[words_:2 * words_] + PRIOR * alone) / (rest[history] + PRIOR)
+
+
+def _score(docs: pa.Table, sums: pa.Table) -> pa.Table:
+    """Losses of a block's texts, from the sums of its grams."""
+    texts, target = _texts(docs)
+    word, pair, text = _grams(texts)
+    grams, of, source = _distinct(word, pair, text)
+    sums = sums.sort_by("shard")
+    sizes = sums.column("size").to_pylist()
+    counts = [np.concatenate([_unpack(d.as_py(), n) for d, n in zip(sums.column(c), sizes)]) for c in ("n", "target")]
+    # How often the text itself has each gram.
+    _, same, times = np.unique(source * np.int64(len(grams)) + of, return_inverse=True, return_counts=True)
+    own, length = times[same], np.bincount(text, minlength=len(texts))
+    # The word before is the one at the place before, or a beginning.
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    history = np.arange(len(word)) - 1
+    history[first] = 2 * len(word) + np.arange(len(first))
+    alone, after = _chances(counts[0][of], own, len(word), counts[0][0], length, text, history, NEW)
+    _, wanted = _chances(counts[1][of], own * target[source], len(word), counts[1][0], length * target, text, history, alone)
+    none, losses = length == 0, []
+    for chance in (wanted, after):
+        losses.append(np.bincount(text, -np.log2(chance), len(texts)) / np.maximum(length, 1))
+    return pa.table([docs.column("doc_id"), pa.array(length.astype(np.int64)),
+                     *(pa.array(x, mask=none) for x in (*losses, losses[0] - losses[1]))],
+                    ["doc_id", "words", "target_loss", "corpus_loss", "difference"])
+
+
+def score_resemblance(docs: DataFrame, labels: DataFrame, wanted: Column) -> DataFrame:
+    """Score each document by how much it resembles the target documents.
 
-    Returns (doc_id, symbols, target_loss, corpus_loss, difference) per row of
-    ``docs``, in bits per byte; the lower the difference, the nearer the
-    target. Null and empty texts have no symbols, and null losses.
+    The target are all documents with a row of ``labels`` for which ``wanted``
+    holds; the background is every document. A word's chance follows from the
+    word before it, its own frequency, and, in the target model, its frequency in
+    the corpus, so both models know the same words. A document is scored by the
+    counts of all others, or it would resemble a target that it belongs to.
+
+    Returns (doc_id, words, target_loss, corpus_loss, difference) per row of
+    ``docs``, in bits per word; the lower the difference, the nearer the target.
+    Null and empty texts have no words, and null losses. Without any target
+    documents, the target model knows the corpus's words by their frequency
+    alone. Text without spaces or ASCII marks between words is one word.
     """
-    chosen = (labels.filter(wanted).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(target_texts).withColumn("target", F.lit(True)))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    counted = (texts.join(F.broadcast(chosen), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-               .mapInArrow(_count, "run long, n long, target long")
-               .groupBy("run").agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toArrow())
-    counts = np.zeros((2, SYMBOLS ** ORDER))
-    counts[:, counted["run"].to_numpy()] = counted["target"].to_numpy(), counted["n"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(np.stack([losses(c) for c in counts]).astype(np.float16))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = shared.value
-        for batch, texts in pieces(batches):
-            runs, sizes = symbol_runs(texts)
-            ends = np.cumsum(sizes)
-            target, corpus = (np.diff(np.r_[0, np.cumsum(t[runs], dtype=np.float64)][np.r_[0, ends]])
-                              / np.maximum(sizes, 1) for t in tables)
-            none = sizes == 0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), *(pa.array(x, mask=none) for x in (target, corpus, target - corpus))],
-                ["doc_id", "symbols", "target_loss", "corpus_loss", "difference"])
-
-    return texts.mapInArrow(run, "doc_id long, symbols long, target_loss double, corpus_loss double, difference double")
+    chosen = labels.filter(wanted).select(F.col("doc_id").cast("long").alias("chosen")).distinct()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, shards = size // BLOCK_BYTES + 1, size // SHARD_BYTES + 1
+    texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+             .withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
+             .join(chosen, F.col("doc_id") == F.col("chosen"), "left")
+             .select("block", "doc_id", "text", F.col("chosen").isNotNull().alias("target")))
+    sums = texts.groupBy("block").applyInArrow(_counter(shards), _COUNTS).groupBy("shard").applyInArrow(_sum, _SUMS)
+    return texts.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        _score, "doc_id long, words long, target_loss double, corpus_loss double, difference double")
