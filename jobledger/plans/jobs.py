@@ -100,8 +100,12 @@ def allocated(raw_visits: DataFrame, roster: DataFrame, policy: Policy = Policy(
     recall attribution. Without the costing columns, amounts stay as
     exported (shares are still computed). Columns to ``leave_out`` are read
     for the row rules at most, and neither shuffled nor stored."""
-    v = staffed(raw_visits, roster, policy, checked)
-    v = recall_candidates(visit_shares(with_chunk_salt(job_families(v))))
+    return with_job_values(staffed(raw_visits, roster, policy, checked), leave_out)
+
+
+def with_job_values(staffed_visits: DataFrame, leave_out: Sequence[str] = ()) -> DataFrame:
+    """The steps of ``allocated`` on visits that are staffed already."""
+    v = recall_candidates(visit_shares(with_chunk_salt(job_families(staffed_visits))))
     # Read below by the recall carry-in, the shift roll-up and the costed
     # visits: computed once, lineage cut.
     v = attribute_recalls(materialize(v.drop(*leave_out)))
