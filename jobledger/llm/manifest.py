@@ -91,9 +91,10 @@ def placed(leaves: DataFrame) -> DataFrame:
         "place", F.expr(f"before + bit_count(bits & ~shiftleft(-1L, {bit}))")).select(*leaves.columns, "place", "size")
     if index.filter(~unique).isEmpty():
         return ranked
-    # The rows of such words are numbered by a range sort, which spreads even one id with very many rows.
+    # The rows of such words are numbered in parts, by the first digits of their digests, however many share an id.
     again = _join(rows, index.filter(~unique), ["tree", "word"]).withColumn("key", F.to_json(F.struct("tree", "word")))
-    again = ordinal_within(again, ["key"], [F.col("id").asc_nulls_first(), "node"], out="ordinal")
+    part = F.struct(F.col("id").isNotNull().alias("known"), F.coalesce("id", F.lit(0)).alias("id"), F.substring("node", 1, 3).alias("node"))
+    again = ordinal_within(again, ["key"], [F.col("id").asc_nulls_first(), "node"], part, out="ordinal")
     return ranked.unionByName(again.withColumn("place", F.col("before") + F.col("ordinal") - 1).select(*ranked.columns))
 
 
@@ -205,7 +206,8 @@ def build_manifest(docs: DataFrame, leaf: Column, received: Column | None = None
     largest = leaves.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     rounds, subroots = _grow(nodes, largest, at_once)
     subroots = materialize(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("source"), "node"))
-    sources = ordinal_within(subroots, ["tree"], [F.col("source").asc_nulls_first()], out="ordinal")
+    each = F.struct(F.col("source").isNotNull().alias("known"), F.coalesce("source", F.lit("")).alias("source"))
+    sources = ordinal_within(subroots, ["tree"], ["source"], each, out="ordinal")
     number = subroots.count()
     joined, root = _grow(sources.select("tree", (F.col("ordinal") - 1).alias("place"), F.lit(number).cast("long").alias("size"),
                                         "source", "node"), number, at_once)
