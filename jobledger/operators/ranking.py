@@ -1,51 +1,50 @@
 """Row numbering within large groups.
 
 ``row_number()`` over a window partitioned by export file would put a whole
-file - which can hold a large share of all rows - into one task. Instead the
-rows are sorted globally (a range shuffle that spreads any group over many
-partitions), each partition counts its rows per group, and a running sum over
-those counts - one row per (group, partition), so bounded by the number of
-groups plus partitions - gives each partition's starting offset. The
-tagged rows are materialized once, so the counts and the rows they number
-come from the same sort.
+file - which can hold a large share of all rows - into one task. Instead each
+group is cut into buckets by value, such as the days of a file's lines. The
+buckets are counted first, and a running sum over these counts - one row per
+bucket - tells how many rows come before each; a window within the bucket does
+the rest. As buckets depend on values alone, counting and numbering agree
+without storing the rows in between.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobledger.operators.materialize import materialize
+from jobledger.functions.exprs import nz
 
+LINES = 4096
+"""Lines in a bucket where nothing but the line number orders them."""
 
-def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                   out: str = "position",
-                   expand: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+
+def day_bucket(time: str) -> Column:
+    """Buckets of lines in order of a time, nulls last, and then of ``line_no``:
+    the days, and blocks of lines for those without a time."""
+    return F.coalesce(F.unix_date(F.to_date(time)).cast("long"), F.lit(1 << 32) + nz(F.floor(F.col("line_no") / LINES), 0))
+
+
+def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], bucket: Column,
+                   out: str = "position", units: Column | None = None) -> DataFrame:
     """Adds ``out``: 1-based row number within each ``group`` by ``order``.
 
-    ``order`` must make rows unique up to identical copies. Group columns
-    must be non-null. ``expand`` may turn each sorted row into several rows
-    in order (an ``explode``) after the sort, so a row standing for many
-    output rows is spread by the range shuffle before it is expanded.
+    ``bucket`` cuts a group into parts small enough for one task. It must never
+    fall along ``order``. Neither it nor the group columns may be null. With
+    ``units``, each row stands for that many, and gets the number of its first.
     """
-    g = list(group)
-    ordered = df.orderBy(*[F.col(c) for c in g], *order)
-    if expand is not None:
-        ordered = expand(ordered)
-    # Computed once and read twice (counts and join): both must see the same
-    # range partitioning, which two separate runs of a range shuffle would
-    # not guarantee, as each samples its own boundaries.
-    tagged = materialize(ordered.withColumns({"_pid": F.spark_partition_id(),
-                                              "_mid": F.monotonically_increasing_id()}))
-    counts = tagged.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
-    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    offsets = offsets.select(*g, "_pid", "_off", "_m0")
-    return (tagged.join(offsets, [*g, "_pid"])
-            .withColumn(out, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long"))
-            .drop("_pid", "_mid", "_off", "_m0"))
+    g, units = list(group), F.lit(1) if units is None else units
+    rows = df.withColumns({"_bucket": bucket, "_units": units.cast("long")})
+    counts = rows.groupBy(*g, "_bucket").agg(F.sum("_units").alias("_n"))
+    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*g, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy(*g, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.join(before, [*g, "_bucket"])
+            .withColumn(out, (F.col("_before") + F.sum("_units").over(so_far) - F.col("_units") + 1).cast("long"))
+            .drop("_bucket", "_units", "_before"))
 
 
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.calendar import pay_month
 from jobledger.functions.exprs import blank_to_null, norm, nz, r2, secs
+from jobledger.operators.ranking import day_bucket, ordinal_within
 from jobledger.policy import Policy
 
 SHIFT_KEY = ("source_file", "worker", "work_date")
@@ -209,6 +210,16 @@ def visits_before(shifts: DataFrame, visits: DataFrame) -> DataFrame:
     return shifts.withColumns(_place()).join(counts, keys).drop("_undated", "_date")
 
 
+def number_visits(visits: DataFrame) -> DataFrame:
+    """Adds ``position``, a visit's number in its file by worker, travel time (nulls
+    last for both) and line, for visits without shifts."""
+    unnamed = F.col("worker").isNull()
+    # A worker's visits are few; those of nobody are cut by day.
+    bucket = F.struct(unnamed.alias("unnamed"), nz("worker", "").alias("worker"), F.when(unnamed, day_bucket("job_travel")).otherwise(0).alias("day"))
+    order = [F.col("worker").asc_nulls_last(), F.col("job_travel").asc_nulls_last(), "line_no", "rid"]
+    return ordinal_within(visits, ["source_file"], order, bucket)
+
+
 def report_position() -> Column:
     """A visit's number in its file by worker, travel time (nulls last for both)
     and line, from ``visits_before`` its shift. An unnamed visit's shift is

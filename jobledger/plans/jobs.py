@@ -42,13 +42,13 @@ from jobledger.operators.profit import (
     visit_profit,
 )
 from jobledger.operators.materialize import materialize
-from jobledger.operators.ranking import ordinal_within
 from jobledger.operators.recalls import attribute_recalls, recall_candidates
 from jobledger.operators.shifts import (
     SHIFT_JOIN_KEY,
     assistant_status,
     by_worker,
     mark_shift_summary,
+    number_visits,
     report_position,
     shift_durations,
     shift_totals,
@@ -193,8 +193,7 @@ def jobs_visits(raw_visits: DataFrame, roster: DataFrame, rate_changes: DataFram
     ensure_unique_keys(roster, rate_changes)
     v = allocated(raw_visits, roster, policy, checked=True, leave_out=leave_out)
     if not can_cost_shifts(v):
-        order = [F.col("worker").asc_nulls_last(), F.col("job_travel").asc_nulls_last(), "line_no", "rid"]
-        return ordinal_within(v, ["source_file"], order) if numbered else v
+        return number_visits(v) if numbered else v
     shifts = costed_shifts(v, roster, rate_changes, policy, checked=True)
     if not numbered:
         return costed_visits(v, shifts)

@@ -9,7 +9,8 @@ from jobledger.functions.calendar import pay_month
 from jobledger.functions.exprs import blank_to_null, norm, nz, r2, strip
 from jobledger.operators.allocation import job_families as _job_families
 from jobledger.operators.cleaning import TIME_COLUMNS, parse_visit_fields as _parse
-from jobledger.operators.ranking import ordinal_within, top_k
+from jobledger.operators.ranking import top_k
+from jobledger.operators.shifts import number_visits
 from jobledger.plans import common
 
 VISIT_KEY = ("source_file", "line_no")
@@ -50,8 +51,7 @@ def sort_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The report's row order within each file: worker (binary order, nulls
     last), travel (nulls last), line."""
     v = common.clean(spark, folder).select(*VISIT_KEY, "worker", "job_travel", "rid")
-    order = [F.col("worker").asc_nulls_last(), F.col("job_travel").asc_nulls_last(), "line_no", "rid"]
-    return ordinal_within(v, ["source_file"], order).select(*VISIT_KEY, "position")
+    return number_visits(v).select(*VISIT_KEY, "position")
 
 
 def assistant_status(spark: SparkSession, folder: str) -> DataFrame:

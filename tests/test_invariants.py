@@ -79,7 +79,7 @@ def test_report_plan_has_no_python_or_nested_loops(spark):
 def test_ordinal_within_numbers_every_group_from_one(spark):
     # Many partitions, groups spanning several of them, and identical copies.
     df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), (F.col("id") % 977).alias("k"))
-    out = ordinal_within(df.repartition(7), ["g"], ["k"]).collect()
+    out = ordinal_within(df.repartition(7), ["g"], ["k"], F.floor(F.col("k") / 100)).collect()
     for g in range(3):
         rows = sorted((r.position, r.k) for r in out if r.g == g)
         assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
