@@ -61,16 +61,17 @@ def train(docs: DataFrame, texts: int = 500) -> LanguageModel:
 def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """Fuse the evidence for each page's language by Bayes' rule.
 
-    Evidence is the page's text, the language that its markup declares, the
-    first part of its path or the suffix of its host, and the other pages of the
-    host. How far declarations and addresses can be trusted, and which languages
+    Evidence is the page's text, the language that its markup declares, a
+    two-letter first part of its path, the suffix of its host, and the other
+    pages of the host. How far declarations and addresses can be trusted, and which languages
     a host, its parent domain and the whole web use, is counted over all pages,
     by what their texts say; small hosts lean on their domain, and small domains
     on the whole. A page's own text is not counted as evidence of its host.
 
     Returns (page_id, lang, confidence, text_lang, declared, host) per row of
     ``pages`` (page_id, url, html). Null or empty pages are judged by the rest
-    of the evidence; without any language to choose from, lang is null.
+    of the evidence; if that is equal, the language first by name wins. Without
+    any language to choose from, lang is null.
     """
     names = model.languages
     shared = pages.sparkSession.sparkContext.broadcast(model)
@@ -81,16 +82,16 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
             declared = [m[1].lower() if (m := _DECLARED.search(t)) else None for t in texts]
             likely = [shared.value.log_likelihoods(html.unescape(_DROPPED.sub(" ", t))) for t in texts]
             yield pa.RecordBatch.from_arrays([
-                *(batch.column(c) for c in ("page_id", "host", "mark")), pa.array(declared, pa.string()),
+                *(batch.column(c) for c in ("page_id", "host", "mark", "suffix")), pa.array(declared, pa.string()),
                 pa.array([(x - x.max()).tolist() for x in likely], pa.list_(pa.float64()))],
-                ["page_id", "host", "mark", "declared", "text_log"])
+                ["page_id", "host", "mark", "suffix", "declared", "text_log"])
 
     host, path = address(F.col("url"))
-    mark = F.coalesce(F.nullif(F.lower(F.regexp_extract(path, "^/([A-Za-z]{2})(/|$)", 1)), F.lit("")),
-                      F.substring_index(host, ".", -1))
-    rows = pages.select("page_id", host.alias("host"), mark.alias("mark"), F.col("html").cast("binary").alias("text"))
+    mark = F.nullif(F.lower(F.regexp_extract(path, "^/([A-Za-z]{2})(/|$)", 1)), F.lit(""))
+    suffix = F.nullif(F.substring_index(host, ".", -1), F.lit(""))
+    rows = pages.select("page_id", host.alias("host"), mark.alias("mark"), suffix.alias("suffix"), F.col("html").cast("binary").alias("text"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    rows = rows.mapInArrow(read, f"page_id {kind}, host string, mark string, declared string, text_log array<double>")
+    rows = rows.mapInArrow(read, f"page_id {kind}, host string, mark string, suffix string, declared string, text_log array<double>")
     if not names:
         return rows.select("page_id", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("confidence"),
                            F.lit(None).cast("string").alias("text_lang"), "declared", "host")
@@ -114,10 +115,11 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
     nothing = F.array(*[F.lit(0.0)] * n)
     joined = (rows.join(domains, "domain").join(hosts, "host").join(trust("declared"), "declared", "left")
-              .join(trust("mark"), "mark", "left"))
+              .join(trust("mark"), "mark", "left").join(trust("suffix"), "suffix", "left"))
     prior = shares(less(F.col("host_n")), shares(less(F.col("domain_n")), general))
     joined = joined.withColumn("prior", prior).withColumn("log", F.transform("text_log", lambda t, i: (
-        t + F.log(F.col("prior")[i]) + F.coalesce("declared_log", nothing)[i] + F.coalesce("mark_log", nothing)[i])))
+        t + F.log(F.col("prior")[i]) + F.coalesce("declared_log", nothing)[i] + F.coalesce("mark_log", nothing)[i]
+        + F.coalesce("suffix_log", nothing)[i])))
     name = lambda i: F.element_at(F.array(*map(F.lit, names)), i)
     top = F.array_max("log")
     return joined.select(
