@@ -58,10 +58,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass ``documents`` through all stages; each result is written to the
-    cluster's shared checkpoint folder and read again by the next stage."""
+    cluster's shared checkpoint folder, read again by the next stage and then
+    removed. The last one stays, as the returned frame reads it."""
     docs = read_table(spark, sf_dir, "documents")
     folder = f"{checkpoint_dir(docs)}/corpus-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     for n, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{n}")
         docs = spark.read.parquet(f"{folder}/{n}")
+        if n:
+            files.delete(path(f"{folder}/{n - 1}"), True)  # written above
     return docs
