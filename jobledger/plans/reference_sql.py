@@ -488,9 +488,10 @@ FROM clean WHERE worker IS NOT NULL AND worker NOT IN (SELECT {_strip('worker')}
 GROUP BY worker"""
 
 FIRST_TIME_FIX_RATE_SQL = f"""WITH {_COSTED},
-f AS (SELECT {_CUSTOMER.replace('customer_name', 'j.customer_name')} AS customer, base_job,
-             bool_or(coalesce({_norm('fam.job_type')} = 'RECALL', false)) AS recalled
-      FROM fam {_RAW_JOIN.format(t='fam')} WHERE base_job IS NOT NULL GROUP BY ALL)
+r AS (SELECT DISTINCT base_job FROM fam WHERE {_norm('job_type')} = 'RECALL'),
+f AS (SELECT DISTINCT {_CUSTOMER.replace('customer_name', 'j.customer_name')} AS customer, base_job,
+             base_job IN (SELECT base_job FROM r WHERE base_job IS NOT NULL) AS recalled
+      FROM fam {_RAW_JOIN.format(t='fam')} WHERE base_job IS NOT NULL)
 SELECT customer, count(*) AS families, count(*) FILTER (WHERE recalled) AS recalled,
        count(*) FILTER (WHERE recalled) / count(*) AS rate
 FROM f GROUP BY customer"""
@@ -699,7 +700,7 @@ WITH j AS (
   FROM job_visits WHERE {_JOBS_EXPORT} GROUP BY source_file
 ),
 p AS (
-  SELECT source_file, count(*) AS rows, count(DISTINCT {_strip(_tok('engineer'))}) AS workers,
+  SELECT source_file, count(*) AS rows, count(DISTINCT nullif({_strip(_tok('engineer'))}, '')) AS workers,
          count(DISTINCT nullif({_strip(_tok('job_id'))}, '')) AS jobs,
          min({_stamp(_tok('visit_start_date'))}) AS first_ts, max({_stamp(_tok('visit_start_date'))}) AS last_ts,
          'parts' AS k

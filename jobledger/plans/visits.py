@@ -262,10 +262,17 @@ def _site():
 
 def first_time_fix_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, the share of job families that needed a recall."""
-    v = (_job_families(common.clean(spark, folder)).filter(F.col("base_job").isNotNull())
+    return recalled_families(common.clean(spark, folder))
+
+
+def recalled_families(visits: DataFrame) -> DataFrame:
+    """Families and recalled ones per customer. A family with a recall counts as
+    recalled for every customer that it has visits for, whoever had the recall."""
+    v = (_job_families(visits).filter(F.col("base_job").isNotNull())
          .withColumn("customer", _customer()))
     fams = v.groupBy("customer", "base_job").agg(F.bool_or(F.coalesce(norm("job_type") == "RECALL", F.lit(False)))
                                                  .alias("recalled"))
+    fams = fams.withColumn("recalled", F.bool_or("recalled").over(Window.partitionBy("base_job")))
     out = fams.groupBy("customer").agg(F.count(F.lit(1)).alias("families"),
                                        F.count_if("recalled").alias("recalled"))
     return out.withColumn("rate", F.col("recalled") / F.col("families"))

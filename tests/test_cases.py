@@ -245,3 +245,12 @@ def test_duplicate_rate_change_fails_payroll(spark):
 def test_missing_required_column_is_rejected(spark):
     with pytest.raises(ValueError, match="engineer"):
         jobs.clean(visits(spark, [COMPLETE]).drop("engineer"))
+
+
+def test_a_recall_counts_for_every_customer_of_its_family(spark):
+    from jobledger.plans.visits import recalled_families
+
+    rows = [{**COMPLETE, "job_number": job, "job_type": kind, "customer_name": customer} for job, kind, customer in (
+        ("M1", "Reactive", "Mill"), ("M1/002", "recall ", "Mill"), ("M1/003", "PPM", "Dock"), ("M2", "Reactive", "Dock"), (None, "Recall", "Dock"))]
+    got = {r.customer: (r.families, r.recalled, r.rate) for r in recalled_families(jobs.clean(visits(spark, rows))).collect()}
+    assert got == {"Mill": (1, 1, 1.0), "Dock": (2, 1, 0.5)}

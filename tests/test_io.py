@@ -63,6 +63,11 @@ def test_publish_writes_every_destination_once(spark, scratch):
         out = publish_report(spark, rep, dests, first, ts).collect()
     assert sorted(r.rows for r in out) == [n, n]
     assert all(r.path.endswith("_clean_20250101_063000.csv") for r in out)
+    for r in out:  # one file with one header line, its rows in report order
+        part, = (os.path.join(r.path, name) for name in os.listdir(r.path) if name.endswith(".csv"))
+        lines = open(part).read().splitlines()
+        assert sum(line.startswith("line_no,") for line in lines) == 1 and lines[0] == ",".join(rep.columns)
+        assert [row.position for row in spark.read.csv(part, header=True, inferSchema=True).collect()] == list(range(1, n + 1))
 
 
 def test_shift_ledger_replaces_a_file_in_place(spark, scratch):
