@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,28 +72,37 @@ def _unpack(data: bytes, n: int) -> np.ndarray:
     return out.view("<u8").ravel().astype(np.int64)
 
 
-def _texts(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
-    return ([t or b"" for t in table.column("text").to_pylist()], table.column("target").to_numpy())
+def _texts(docs: pa.Table, chosen: pa.Table) -> tuple[list[bytes], np.ndarray]:
+    """The texts of a block, and which of them belong to the target."""
+    wanted = pc.is_in(docs.column("doc_id"), pc.drop_null(chosen.column("chosen")), skip_nulls=True)
+    return [t or b"" for t in docs.column("text").to_pylist()], wanted.to_numpy()
 
 
 _COUNTS = "shard long, block long, size long, grams binary, n binary, target binary"
 _SUMS = "block long, shard long, size long, n binary, target binary"
+_SCORES = "doc_id long, words long, target_loss double, corpus_loss double, difference double"
+
+
+def _none(schema: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+    return pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in schema.split(", ")]).empty_table()
 
 
 def _counter(shards: int):
-    def count(table: pa.Table) -> pa.Table:
+    def count(docs: pa.Table, chosen: pa.Table) -> pa.Table:
         """A block's different grams and how often they occur, by shard."""
-        texts, target = _texts(table)
+        if not len(docs):
+            return _none(_COUNTS)
+        texts, target = _texts(docs, chosen)
         word, pair, text = _grams(texts)
         grams, of, source = _distinct(word, pair, text)
         n, wanted = np.bincount(of, minlength=len(grams)), np.bincount(of, target[source], len(grams)).astype(np.int64)
         n[0], wanted[0] = len(word), np.count_nonzero(target[text])
         shard = (grams >> np.uint64(16)) * np.uint64(shards) >> np.uint64(32)
-        cuts, block, rows = np.r_[0, np.flatnonzero(np.diff(shard)) + 1, len(grams)], table.column("block")[0].as_py(), []
+        cuts, block, rows = np.r_[0, np.flatnonzero(np.diff(shard)) + 1, len(grams)], docs.column("block")[0].as_py(), []
         for a, b in zip(cuts, cuts[1:]):
             rows.append((int(shard[a]), block, int(b - a), _pack(np.diff(grams[a:b], prepend=np.uint64(0))), _pack(n[a:b]), _pack(wanted[a:b])))
-        return pa.table(dict(zip(("shard", "block", "size", "grams", "n", "target"), zip(*rows))),
-                        pa.schema([(c, pa.int64()) for c in ("shard", "block", "size")] + [(c, pa.binary()) for c in ("grams", "n", "target")]))
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), _none(_COUNTS).schema)], schema=_none(_COUNTS).schema)
     return count
 
 
@@ -121,7 +131,10 @@ def _chances(n: np.ndarray, own: np.ndarray, words_: int, all_words: float, own_
 
 def _score(docs: pa.Table, sums: pa.Table) -> pa.Table:
     """Losses of a block's texts, from the sums of its grams."""
-    texts, target = _texts(docs)
+    if not len(docs):
+        return _none(_SCORES)
+    texts, target = _texts(docs, sums)
+    sums = sums.filter(pc.is_valid(sums.column("shard")))
     word, pair, text = _grams(texts)
     grams, of, source = _distinct(word, pair, text)
     sums = sums.sort_by("shard")
@@ -158,14 +171,15 @@ def score_resemblance(docs: DataFrame, labels: DataFrame, wanted: Column) -> Dat
     Null and empty texts have no words, and null losses. Without any target
     documents, the target model knows the corpus's words by their frequency
     alone. Text without spaces or ASCII marks between words is one word.
+    Documents that share a doc_id are in one block; those without one are not.
     """
-    chosen = labels.filter(wanted).select(F.col("doc_id").cast("long").alias("chosen")).distinct()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, shards = size // BLOCK_BYTES + 1, size // SHARD_BYTES + 1
-    texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-             .withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
-             .join(chosen, F.col("doc_id") == F.col("chosen"), "left")
-             .select("block", "doc_id", "text", F.col("chosen").isNotNull().alias("target")))
-    sums = texts.groupBy("block").applyInArrow(_counter(shards), _COUNTS).groupBy("shard").applyInArrow(_sum, _SUMS)
-    return texts.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
-        _score, "doc_id long, words long, target_loss double, corpus_loss double, difference double")
+    block = lambda key: F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+    texts = docs.select(block(F.coalesce(F.col("doc_id").cast("long"), F.monotonically_increasing_id())),
+                        F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    # The target's ids go to the blocks of their texts, so that no text moves for them.
+    chosen = labels.filter(wanted).select(F.col("doc_id").cast("long").alias("chosen")).distinct().select(block("chosen"), "chosen")
+    counts = texts.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(_counter(shards), _COUNTS)
+    sums = counts.groupBy("shard").applyInArrow(_sum, _SUMS).unionByName(chosen, allowMissingColumns=True)
+    return texts.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(_score, _SCORES)
