@@ -23,10 +23,6 @@ CONTROL = ("<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 
-CONTEXT_CHARS = 16_384
-"""Characters of a conversation after which its context so far is written once,
-in a row of its own, instead of again in each later example."""
-
 _INSIDE = re.compile("([<\\[])(\\\\*)(" + "|".join(re.escape(c[1:]) for c in CONTROL) + ")")
 
 FORMATTED = "conv_id long, position long, known_turns long, text string, loss_start long, loss_end long"
@@ -58,13 +54,13 @@ def read_turns(text: str) -> list[tuple[str, str]]:
 
 
 def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Format conversations whose turns come in order."""
+    """Format whole conversations whose turns come in order."""
     position = TaskContext.get().partitionId() << 33
     none = object()
     conversation, context, size, known, rows, held = none, [], 0, 0, [], 0
 
     def add(start: int | None = None, end: int | None = None) -> None:
-        """Write the context since the last such row, and remember what it holds."""
+        """Write the conversation so far, and remember how much of it that was."""
         nonlocal position, known, held
         text = "".join(context)
         rows.append((conversation, position, known, text, start, end))
@@ -87,13 +83,10 @@ def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += len(context[-1])
             if role == "assistant":
                 add(size - len(body) - len(END), size - len(END))
-            if size > CONTEXT_CHARS:
-                add()
-                context, size, known = [], 0, 0
             if held > 1 << 20:
                 yield batch()
-    if context:
-        add()  # the conversation may go on in the next partition
+    if known < len(context):
+        add()
     if rows:
         yield batch()
 
@@ -102,22 +95,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """Training examples from ``turns`` (conv_id, turn, role, text).
 
     Returns (conv_id, position, known_turns, text, loss_start, loss_end). Each
-    turn with the role ``assistant`` has an example: a row whose ``text`` ends
-    with that reply, which alone stands between the character offsets
-    ``loss_start`` and ``loss_end``. Rows without these offsets are context: it
-    stands before the texts of all later positions of the conversation, so a very
-    long conversation takes little more room than its turns. Conversations under
-    ``CONTEXT_CHARS`` characters have theirs whole in each example, and a context
-    row only for turns that no reply follows, or at the end of a partition.
+    turn with the role ``assistant`` has an example: a row whose ``text`` holds the
+    conversation from its first turn to that reply, which alone stands between the
+    character offsets ``loss_start`` and ``loss_end``. Turns that no reply follows
+    are in one more row without these offsets, again after all turns before them.
     ``known_turns`` counts the turns at a text's start that an earlier row has too.
 
     Turns stand by ``turn``, the missing ones first, and then by role and text;
     repeated rows are turns of their own. A null role or text is empty, and rows
-    without a conv_id are one conversation. No turns, no rows. The range shuffle
-    spreads a conversation with very many turns over several tasks.
+    without a conv_id are one conversation. No turns, no rows. As every example
+    has its whole context, a conversation takes room by its length times its replies.
     """
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
-    return (rows.repartitionByRange(F.col("conv_id").asc_nulls_first(), F.col("turn").asc_nulls_first())
+    return (rows.repartitionByRange(F.col("conv_id").asc_nulls_first())
             .sortWithinPartitions(*(F.col(c).asc_nulls_first() for c in ("conv_id", "turn", "role", "text")))
             .select("conv_id", "role", "text").mapInArrow(_write, FORMATTED))
 

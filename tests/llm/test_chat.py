@@ -72,6 +72,13 @@ def test_each_reply_has_all_turns_before_it(spark, partitions):
     assert not digests
 
 
+def test_examples_of_a_long_conversation_hold_it_from_its_first_turn(spark):
+    turns = [(1, t, ("user", "assistant")[t % 2], f"turn {t} " + "word " * 400) for t in range(60)]
+    rows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)).collect()
+    assert [read_turns(r.text) for r in sorted(rows, key=lambda r: r.position)] == [
+        [t[2:] for t in turns[:i + 1]] for i in range(1, 60, 2)]
+
+
 def test_no_turns(spark):
     formatted = format_conversations(spark.createDataFrame([], SCHEMA))
     assert formatted.collect() == [] == conversation_digests(formatted).collect()
