@@ -52,6 +52,15 @@ def test_all_display_columns(spark):
     assert len(first) == 53  # fifty, and the row's key and place
 
 
+def test_shift_measures_travel_once_per_shift(spark):
+    """Only the summary visit carries them to the join with the report's texts."""
+    staff = roster(spark, [{"worker": "Ann", "weekday_rate": 20.0, "weekend_rate": 30.0}])
+    first, last = jobs.jobs_report_visits(visits(spark, LINES), staff, no_rates(spark)).orderBy("line_no").collect()
+    assert (first.shift_total_pay, first.shift_hours, first.shift_shift_start) == (None, None, None)
+    assert last.shift_total_pay > 0 and last.shift_hours == 4.0
+    assert first.shift_per_hour == last.shift_per_hour > 0 and first.shift_pay_month == last.shift_pay_month
+
+
 def test_duplicate_workers_stop_every_shift_query(spark):
     staff = roster(spark, [{"worker": "Ann"}, {"worker": "Ann "}])
     for build in (jobs.staffed, jobs.allocated):
