@@ -5,6 +5,7 @@ import os
 
 import pytest
 from helpers import D, rates, roster, visits
+from test_report import plan
 
 from jobledger.plans import across_exports, shifts
 
@@ -50,3 +51,7 @@ def test_shifts_by_rate_interval(spark, folder):
     first, second = shifts.worker_rate_history(spark, folder).orderBy("valid_from").collect()
     assert (first.valid_from, first.valid_to, first.weekday_rate, first.shifts) == (None, D(2025, 6, 11), 10.0, 2)
     assert (second.valid_from, second.valid_to, second.weekday_rate, second.shifts, second.hours) == (D(2025, 6, 11), None, 20.0, 2, 2.0)
+
+
+def test_visits_are_parsed_once(spark, folder):
+    assert plan(across_exports.current_visits(spark, folder)).count("FileScan parquet") == 2  # the visits and the export list

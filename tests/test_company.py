@@ -7,6 +7,7 @@ import pytest
 from conftest import data_dir
 from helpers import roster
 from pyspark.sql import functions as F
+from test_report import plan
 
 from jobledger.plans import company, parts, visits
 from jobledger.plans.across_exports import current_visits, payroll_across_exports
@@ -41,6 +42,12 @@ def test_parts_go_to_the_nearest_visit(spark):
     assert all(r.cost == pytest.approx(1.1 * r.units) and r.sell == pytest.approx(2.25 * r.units) for r in got)
 
 
+def test_a_job_with_many_lines_is_searched_in_one_pass(spark):
+    text = plan(company.parts_on_visits(spark, data_dir("sf0.001")))
+    assert "Window" in text and "unboundedfollowing" not in text.lower()
+    assert "FileScan" not in text  # both tables are parsed once, before the search
+
+
 def test_working_weeks(spark):
     draw, rows = random.Random(2), []
     for worker in ("Ann", "Bo"):
