@@ -55,3 +55,7 @@ def test_shifts_by_rate_interval(spark, folder):
 
 def test_visits_are_parsed_once(spark, folder):
     assert plan(across_exports.current_visits(spark, folder)).count("FileScan parquet") == 2  # the visits and the export list
+
+
+def test_visits_are_not_dealt_to_workers_twice(spark, folder):
+    assert "REPARTITION_BY_COL" not in plan(across_exports.company_visits(spark, folder))
