@@ -106,3 +106,14 @@ def test_report_numbers_rows_in_sorted_order(spark):
         order = [(not r["Engineer"], r["Engineer"] or "", r["Job Travel"] is None, r["Job Travel"] or dt.datetime.min, r.line_no)
                  for r in own]
         assert order == sorted(order)
+
+
+def test_visits_carry_no_roster_columns_once_labelled(spark, monkeypatch):
+    """Shifts get them anew, so neither the checkpoint nor later shuffles hold them per visit."""
+    kept, real = [], jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df: kept.append(set(df.columns)) or real(df))
+    staff = roster(spark, [{"worker": "Ann", "weekday_rate": 20.0, "ten_hour": True}])
+    lines = [*LINES, dict(job_number="M03", engineer=None, job_travel="10/06/2025 08:00")]
+    got = {r.line_no: r for r in jobs.jobs_report_visits(visits(spark, lines), staff, no_rates(spark)).collect()}
+    assert kept and not kept[0] & {"in_roster", "weekday_rate", "ten_hour", "management", "raw_share"}
+    assert got[2].shift_rate == 20.0 and got[2].shift_basic_wage == 200.0 and got[3].shift_rate == 0.0
