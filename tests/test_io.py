@@ -209,3 +209,19 @@ def test_streamed_visit_hours_equal_the_batch_result(spark, scratch):
         return sorted((r.worker, r.travel_date, r.visits, round(r.hours, 9), r.last_off) for r in df.collect())
 
     assert rows(streamed) == rows(batch)
+
+
+def test_reports_are_put_in_order_once_for_all_destinations(spark, scratch, monkeypatch):
+    from jobledger.sources.sinks import write_reports
+
+    sorts, frame = [], type(spark.range(0))
+    real = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda self, *by: sorts.append(by) or real(self, *by))
+    rows = spark.createDataFrame([("a.csv", 2, "y"), ("a.csv", 1, "x"), ("b.csv", 1, "z")], "source_file string, position int, text string")
+    dests, at = [os.path.join(scratch, d) for d in "ab"], dt.datetime(2025, 6, 10)
+    assert write_reports(rows, dests, dict.fromkeys(["a.csv", "b.csv", "none.csv"], at)) == {"a.csv": 2, "b.csv": 1}
+    assert len(sorts) == 1
+    for d in dests:
+        read = {n: [tuple(r) for r in spark.read.csv(report_path(d, n, at), header=True).orderBy("position").collect()]
+                for n in ("a.csv", "b.csv", "none.csv")}
+        assert read == {"a.csv": [("1", "x"), ("2", "y")], "b.csv": [("1", "z")], "none.csv": []}
