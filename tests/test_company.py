@@ -104,3 +104,12 @@ def test_whole_company_agrees_with_other_views(spark):
     assert (charged.count(), charged.agg(F.sum("units")).first()[0]) == tuple(units)
     known = current_visits(spark, folder).select(F.col("source_file").alias("visit_file"), F.col("line_no").alias("visit_line"))
     assert charged.filter("matched <> 'none'").join(known, ["visit_file", "visit_line"], "left_anti").isEmpty()
+
+
+def test_recalls_are_attributed_without_job_values(spark):
+    from conftest import data_dir
+    from jobledger.plans import common, jobs
+
+    staffed = common.staffed(spark, data_dir("sf0.001"))
+    want = jobs.with_job_values(staffed).filter("engineer_recall is not null").select("source_file", "line_no", "engineer_recall")
+    assert sorted(jobs.recalled(staffed).collect()) == sorted(want.collect()) != []
